@@ -1,0 +1,39 @@
+WITH current_rows AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY match_id, season_id ORDER BY loaded_at DESC NULLS FIRST, matchweek ASC NULLS FIRST, kickoff ASC NULLS FIRST, status ASC NULLS FIRST, result_type ASC NULLS FIRST, ground ASC NULLS FIRST, home_team ASC NULLS FIRST, home_team_id ASC NULLS FIRST, home_abbr ASC NULLS FIRST, home_score_ht ASC NULLS FIRST, home_score ASC NULLS FIRST, home_redcard ASC NULLS FIRST, away_team ASC NULLS FIRST, away_team_id ASC NULLS FIRST, away_abbr ASC NULLS FIRST, away_score_ht ASC NULLS FIRST, away_score ASC NULLS FIRST, away_redcard ASC NULLS FIRST, attendance ASC NULLS FIRST) AS rn
+        FROM raw_matches
+    ) WHERE rn = 1
+),
+stg AS (
+    SELECT md5(match_id || CAST(season_id AS VARCHAR)) AS match_season_id, match_id,
+        CAST(season_id AS VARCHAR) AS season_id, CAST(matchweek AS INTEGER) AS matchweek,
+        CAST(kickoff AS TIMESTAMP) AS kickoff_at, status, result_type, ground, home_team, home_team_id,
+        CAST(home_score_ht AS INTEGER) AS home_score_halftime, CAST(home_score AS INTEGER) AS home_score_final,
+        CAST(home_redcard AS INTEGER) AS home_redcards, away_team, away_team_id,
+        CAST(away_score_ht AS INTEGER) AS away_score_halftime, CAST(away_score AS INTEGER) AS away_score_final,
+        CAST(away_redcard AS INTEGER) AS away_redcards, CAST(attendance AS INTEGER) AS attendance, loaded_at,
+        TIMESTAMPTZ '2026-01-10 00:00:00+00' AS created_at
+    FROM current_rows
+),
+outcomes AS (
+    SELECT season_id, match_id, home_team_id, home_team, home_score_final, away_score_final, away_team_id, away_team,
+        CASE WHEN home_score_final > away_score_final THEN 3 WHEN home_score_final = away_score_final THEN 1 ELSE 0 END AS home_team_points,
+        CASE WHEN home_score_final > away_score_final THEN 'W' WHEN home_score_final = away_score_final THEN 'D' ELSE 'L' END AS home_team_status,
+        CASE WHEN home_score_final > away_score_final THEN 0 WHEN home_score_final = away_score_final THEN 1 ELSE 3 END AS away_team_points,
+        CASE WHEN home_score_final > away_score_final THEN 'L' WHEN home_score_final = away_score_final THEN 'D' ELSE 'W' END AS away_team_status,
+        loaded_at, created_at, matchweek, kickoff_at
+    FROM stg WHERE status = 'FullTime'
+),
+o AS (
+    SELECT *, home_team_id <= away_team_id AS home_is_a FROM outcomes WHERE home_team_id IS NOT NULL AND away_team_id IS NOT NULL
+)
+SELECT season_id,
+    CASE WHEN home_is_a THEN home_team_id ELSE away_team_id END AS team_a,
+    CASE WHEN home_is_a THEN away_team_id ELSE home_team_id END AS team_b,
+    count(DISTINCT match_id) AS games,
+    CAST(sum(CASE WHEN (CASE WHEN home_is_a THEN home_team_status ELSE away_team_status END) = 'W' THEN 1 ELSE 0 END) AS BIGINT) AS a_wins,
+    CAST(sum(CASE WHEN home_team_status = 'D' THEN 1 ELSE 0 END) AS BIGINT) AS draws,
+    CAST(sum(CASE WHEN (CASE WHEN home_is_a THEN home_team_status ELSE away_team_status END) = 'L' THEN 1 ELSE 0 END) AS BIGINT) AS b_wins,
+    CAST(coalesce(sum(CASE WHEN home_is_a THEN home_score_final ELSE away_score_final END), 0) AS BIGINT) AS a_goals,
+    CAST(coalesce(sum(CASE WHEN home_is_a THEN away_score_final ELSE home_score_final END), 0) AS BIGINT) AS b_goals
+FROM o GROUP BY 1, 2, 3

@@ -98,7 +98,7 @@ def _violation(c: Column, target: str, dtype) -> tuple[Column, Column]:
         bad = F.isnan(c) | (c == float("inf")) | (c == float("-inf")) | (rounded < INT_MIN) | (rounded > INT_MAX)
         return c.isNotNull() & bad, _number_text(c)
     if target == "date":
-        valid = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(c, F.lit("yyyy-MM-dd")).isNotNull()
+        valid = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
         return c.isNotNull() & ~F.coalesce(valid, F.lit(False)), c
     return c.isNotNull() & c.try_cast("timestamp_ntz").isNull(), c
 

@@ -1,0 +1,45 @@
+WITH current_rows AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY match_id, season_id ORDER BY loaded_at DESC NULLS FIRST, matchweek ASC NULLS FIRST, kickoff ASC NULLS FIRST, status ASC NULLS FIRST, result_type ASC NULLS FIRST, ground ASC NULLS FIRST, home_team ASC NULLS FIRST, home_team_id ASC NULLS FIRST, home_abbr ASC NULLS FIRST, home_score_ht ASC NULLS FIRST, home_score ASC NULLS FIRST, home_redcard ASC NULLS FIRST, away_team ASC NULLS FIRST, away_team_id ASC NULLS FIRST, away_abbr ASC NULLS FIRST, away_score_ht ASC NULLS FIRST, away_score ASC NULLS FIRST, away_redcard ASC NULLS FIRST, attendance ASC NULLS FIRST) AS rn
+        FROM raw_matches
+    ) WHERE rn = 1
+),
+stg AS (
+    SELECT md5(match_id || CAST(season_id AS VARCHAR)) AS match_season_id, match_id,
+        CAST(season_id AS VARCHAR) AS season_id, CAST(matchweek AS INTEGER) AS matchweek,
+        CAST(kickoff AS TIMESTAMP) AS kickoff_at, status, result_type, ground, home_team, home_team_id,
+        CAST(home_score_ht AS INTEGER) AS home_score_halftime, CAST(home_score AS INTEGER) AS home_score_final,
+        CAST(home_redcard AS INTEGER) AS home_redcards, away_team, away_team_id,
+        CAST(away_score_ht AS INTEGER) AS away_score_halftime, CAST(away_score AS INTEGER) AS away_score_final,
+        CAST(away_redcard AS INTEGER) AS away_redcards, CAST(attendance AS INTEGER) AS attendance, loaded_at,
+        TIMESTAMPTZ '2026-01-10 00:00:00+00' AS created_at
+    FROM current_rows
+),
+outcomes AS (
+    SELECT season_id, match_id, home_team_id, home_team, home_score_final, away_score_final, away_team_id, away_team,
+        CASE WHEN home_score_final > away_score_final THEN 3 WHEN home_score_final = away_score_final THEN 1 ELSE 0 END AS home_team_points,
+        CASE WHEN home_score_final > away_score_final THEN 'W' WHEN home_score_final = away_score_final THEN 'D' ELSE 'L' END AS home_team_status,
+        CASE WHEN home_score_final > away_score_final THEN 0 WHEN home_score_final = away_score_final THEN 1 ELSE 3 END AS away_team_points,
+        CASE WHEN home_score_final > away_score_final THEN 'L' WHEN home_score_final = away_score_final THEN 'D' ELSE 'W' END AS away_team_status,
+        loaded_at, created_at, matchweek, kickoff_at
+    FROM stg WHERE status = 'FullTime'
+),
+team_rows AS (
+    SELECT season_id, match_id, matchweek, kickoff_at, home_team_id AS team_id, home_team_status AS result, home_team_points AS points,
+        home_score_final AS goals_for, away_score_final AS goals_against FROM outcomes
+    UNION ALL
+    SELECT season_id, match_id, matchweek, kickoff_at, away_team_id, away_team_status, away_team_points,
+        away_score_final, home_score_final FROM outcomes
+),
+tr AS (SELECT * FROM team_rows WHERE team_id IS NOT NULL AND matchweek IS NOT NULL),
+weeks AS (SELECT DISTINCT season_id, matchweek FROM outcomes WHERE matchweek IS NOT NULL),
+teams AS (SELECT season_id, team_id, min(matchweek) AS first_week FROM tr GROUP BY 1, 2)
+SELECT w.season_id, w.matchweek, t.team_id,
+    (SELECT count(DISTINCT match_id) FROM tr WHERE tr.season_id = w.season_id AND tr.team_id = t.team_id AND tr.matchweek <= w.matchweek) AS games,
+    (SELECT CAST(count(*) FILTER (WHERE result = 'W') AS BIGINT) FROM tr WHERE tr.season_id = w.season_id AND tr.team_id = t.team_id AND tr.matchweek <= w.matchweek) AS wins,
+    (SELECT CAST(count(*) FILTER (WHERE result = 'D') AS BIGINT) FROM tr WHERE tr.season_id = w.season_id AND tr.team_id = t.team_id AND tr.matchweek <= w.matchweek) AS draws,
+    (SELECT CAST(count(*) FILTER (WHERE result = 'L') AS BIGINT) FROM tr WHERE tr.season_id = w.season_id AND tr.team_id = t.team_id AND tr.matchweek <= w.matchweek) AS losses,
+    (SELECT CAST(coalesce(sum(points), 0) AS BIGINT) FROM tr WHERE tr.season_id = w.season_id AND tr.team_id = t.team_id AND tr.matchweek <= w.matchweek) AS points,
+    (SELECT CAST(coalesce(sum(goals_for), 0) AS BIGINT) FROM tr WHERE tr.season_id = w.season_id AND tr.team_id = t.team_id AND tr.matchweek <= w.matchweek) AS goals_for,
+    (SELECT CAST(coalesce(sum(goals_against), 0) AS BIGINT) FROM tr WHERE tr.season_id = w.season_id AND tr.team_id = t.team_id AND tr.matchweek <= w.matchweek) AS goals_against
+FROM weeks w JOIN teams t ON w.season_id = t.season_id AND w.matchweek >= t.first_week
