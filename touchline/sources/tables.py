@@ -91,6 +91,8 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -107,6 +109,8 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
         .option("escape", '"')
         .option("nullValue", "")
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -47,8 +47,8 @@ def run_ingest(spark: SparkSession, source_dir: str, root: str, max_files_per_tr
 
 
 def appended_rows(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(schemas.RAW_MATCHES).parquet(f"{root}/raw_matches")
+    return spark.read.parquet(f"{root}/raw_matches").select(*schemas.RAW_MATCHES.fieldNames())
 
 
 def rejected(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(schemas.QUARANTINE).parquet(f"{root}/rejected_payloads")
+    return spark.read.parquet(f"{root}/rejected_payloads").select(*schemas.QUARANTINE.fieldNames())
