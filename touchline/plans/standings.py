@@ -49,18 +49,46 @@ def side_record(outcomes: DataFrame, side: str) -> DataFrame:
 
     goals_for and goals_against are the side's own and the opponent's goals.
     """
-    other = "away" if side == "home" else "home"
-    status = F.col(f"{side}_team_status")
-    return outcomes.groupBy(
-        F.col("season_id"), F.col(f"{side}_team_id").alias("team_id"), F.col(f"{side}_team").alias("team_name")
-    ).agg(
-        F.count_distinct("match_id").alias(f"total_{side}_games"),
-        F.sum(F.when(status == "W", 1).otherwise(0)).cast("bigint").alias(f"{side}_win"),
-        F.sum(F.when(status == "D", 1).otherwise(0)).cast("bigint").alias(f"{side}_draw"),
-        F.sum(F.when(status == "L", 1).otherwise(0)).cast("bigint").alias(f"{side}_lose"),
-        F.sum(f"{side}_team_points").cast("bigint").alias(f"total_{side}_points"),
-        F.sum(f"{side}_score_final").cast("bigint").alias("goals_for"),
-        F.sum(f"{other}_score_final").cast("bigint").alias("goals_against"),
+    return _named(_side_records(outcomes), side)
+
+
+def _named(records: DataFrame, side: str) -> DataFrame:
+    return records.where(F.col("side") == side).select(
+        "season_id", "team_id", "team_name",
+        F.col("games").alias(f"total_{side}_games"),
+        F.col("win").alias(f"{side}_win"), F.col("draw").alias(f"{side}_draw"), F.col("lose").alias(f"{side}_lose"),
+        F.col("points").alias(f"total_{side}_points"),
+        "goals_for", "goals_against", "loaded_at", "created_at",
+    )
+
+
+def _side_records(outcomes: DataFrame) -> DataFrame:
+    """Home and away records in one aggregation.
+
+    Each finished match becomes two rows, one per side, so the current
+    matches are scanned and deduplicated once for both records. A match id
+    occurs once per season among current rows, so counting match ids within
+    a (season, side, team, name) group is the distinct count.
+    """
+    def side_rows(side: str, other: str) -> DataFrame:
+        return outcomes.select(
+            F.lit(side).alias("side"), "season_id", "match_id",
+            F.col(f"{side}_team_id").alias("team_id"), F.col(f"{side}_team").alias("team_name"),
+            F.col(f"{side}_team_status").alias("status"), F.col(f"{side}_team_points").alias("points"),
+            F.col(f"{side}_score_final").alias("gf"), F.col(f"{other}_score_final").alias("ga"),
+            "loaded_at", "created_at",
+        )
+
+    both = side_rows("home", "away").unionByName(side_rows("away", "home"))
+    status = F.col("status")
+    return both.groupBy("side", "season_id", "team_id", "team_name").agg(
+        F.count("match_id").alias("games"),
+        F.count(F.when(status == "W", 1)).alias("win"),
+        F.count(F.when(status == "D", 1)).alias("draw"),
+        F.count(F.when(status == "L", 1)).alias("lose"),
+        F.sum("points").cast("bigint").alias("points"),
+        F.sum("gf").cast("bigint").alias("goals_for"),
+        F.sum("ga").cast("bigint").alias("goals_against"),
         F.max("loaded_at").alias("loaded_at"),
         F.max("created_at").alias("created_at"),
     )
@@ -69,42 +97,51 @@ def side_record(outcomes: DataFrame, side: str) -> DataFrame:
 def standings_from_outcomes(outcomes: DataFrame, fill_missing_side: bool = False, keep_origin: bool = False) -> DataFrame:
     """Join home and away records and derive totals and goal differences.
 
+    The join is a full outer join of home and away records on (team id,
+    season), computed without a join operator: records are grouped by
+    (season, team id) into one small list per side, the lists are paired
+    (every home spelling with every away spelling), and a missing side
+    leaves the other alone. A NULL team id matches nothing, so its records
+    stay unpaired. This reads and deduplicates the matches once.
+
     ``keep_origin`` adds ``origin_season``, the season a row was computed
     for, which stays set on rows whose season_id is NULL (away-only teams),
     so a stored table can be replaced season by season.
     """
-    home = side_record(outcomes, "home").alias("h")
-    away = side_record(outcomes, "away").alias("a")
-    joined = home.join(
-        away,
-        (F.col("h.team_id") == F.col("a.team_id")) & (F.col("h.season_id") == F.col("a.season_id")),
-        "full_outer",
-    )
-
-    def measure(side: str, name: str):
-        c = F.col(f"{side}.{name}")
-        return F.coalesce(c, F.lit(0).cast("bigint")) if fill_missing_side and name not in ("goals_for", "goals_against") else c
-
-    def goals(side: str, name: str):
-        # A goal sum that was NULL on a present side stays NULL; a missing side counts 0.
-        c = F.col(f"{side}.{name}")
-        if not fill_missing_side:
-            return c
-        present = F.col(f"{side}.total_{'home' if side == 'h' else 'away'}_games").isNotNull()
-        return F.when(present, c).otherwise(F.lit(0).cast("bigint"))
+    record = F.struct(
+        "season_id", "team_id", "team_name", "games", "win", "draw", "lose", "points",
+        "goals_for", "goals_against", "loaded_at", "created_at",
+    )
+    grouped = _side_records(outcomes).groupBy("season_id", "team_id").agg(
+        F.collect_list(F.when(F.col("side") == "home", record)).alias("homes"),
+        F.collect_list(F.when(F.col("side") == "away", record)).alias("aways"),
+    )
+    none = F.lit(None).cast(grouped.schema["homes"].dataType.elementType)
+    paired = F.flatten(F.transform("homes", lambda h: F.transform("aways", lambda a: F.struct(h.alias("h"), a.alias("a")))))
+    alone = F.concat(
+        F.transform("homes", lambda h: F.struct(h.alias("h"), none.alias("a"))),
+        F.transform("aways", lambda a: F.struct(none.alias("h"), a.alias("a"))),
+    )
+    both_sides = F.col("team_id").isNotNull() & (F.size("homes") > 0) & (F.size("aways") > 0)
+    rows = grouped.select(F.col("season_id").alias("_season"), F.explode(F.when(both_sides, paired).otherwise(alone)).alias("p"))
+
+    h, a = F.col("p.h"), F.col("p.a")
+    has_h, has_a = h.isNotNull(), a.isNotNull()
+
+    def m(side, present, name):
+        c = side[name]
+        return F.when(present, c).otherwise(F.lit(0).cast("bigint")) if fill_missing_side else c
 
     if fill_missing_side:
-        keys = [F.coalesce(F.col(f"h.{k}"), F.col(f"a.{k}")).alias(k) for k in ("season_id", "team_id", "team_name")]
-        stamps = [F.greatest(F.col(f"h.{k}"), F.col(f"a.{k}")).alias(k) for k in ("loaded_at", "created_at")]
+        keys = [F.coalesce(h[k], a[k]).alias(k) for k in ("season_id", "team_id", "team_name")]
+        stamps = [F.greatest(h[k], a[k]).alias(k) for k in ("loaded_at", "created_at")]
     else:
-        keys = [F.col(f"h.{k}").alias(k) for k in ("season_id", "team_id", "team_name")]
-        stamps = [F.col(f"h.{k}").alias(k) for k in ("loaded_at", "created_at")]
-
-    hg, hp, hw, hd, hl = (measure("h", n) for n in ("total_home_games", "total_home_points", "home_win", "home_draw", "home_lose"))
-    ag, ap, aw, ad, al = (measure("a", n) for n in ("total_away_games", "total_away_points", "away_win", "away_draw", "away_lose"))
-    hf, ha = goals("h", "goals_for"), goals("h", "goals_against")
-    af, aa = goals("a", "goals_for"), goals("a", "goals_against")
-    return joined.select(
+        keys = [h[k].alias(k) for k in ("season_id", "team_id", "team_name")]
+        stamps = [h[k].alias(k) for k in ("loaded_at", "created_at")]
+
+    hg, hp, hw, hd, hl, hf, ha = (m(h, has_h, n) for n in ("games", "points", "win", "draw", "lose", "goals_for", "goals_against"))
+    ag, ap, aw, ad, al, af, aa = (m(a, has_a, n) for n in ("games", "points", "win", "draw", "lose", "goals_for", "goals_against"))
+    return rows.select(
         keys[0], keys[1], keys[2],
         (hg + ag).alias("total_games"),
         hg.alias("total_home_games"), hp.alias("total_home_points"),
@@ -118,7 +155,7 @@ def standings_from_outcomes(outcomes: DataFrame, fill_missing_side: bool = False
         ((hf + af) - (ha + aa)).alias("goal_difference"),
         (hp + ap).alias("total_points"),
         stamps[0], stamps[1],
-        *([F.coalesce(F.col("h.season_id"), F.col("a.season_id")).alias("origin_season")] if keep_origin else []),
+        *([F.col("_season").alias("origin_season")] if keep_origin else []),
     )
 
 
