@@ -29,7 +29,7 @@ from touchline.plans import (
     staging,
     standings,
 )
-from touchline.session import apply_required_conf, run_dir
+from touchline.session import apply_required_conf, run_dir, shared_dir
 from touchline.sources import landed as L
 from touchline.sources import tables
 from touchline.streaming import ingest as stream_ingest
@@ -183,7 +183,10 @@ def elo_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def result_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Win/draw/loss probabilities for the current matches not yet finished."""
-    stg = _stg_matches(spark, source_dir)
+    shared_dir(spark)
+    # Training and scoring both start from the current matches; checkpoint
+    # them once in the shared folder instead of deduplicating raw repeatedly.
+    stg = _stg_matches(spark, source_dir).checkpoint()
     return predictor.predict_upcoming(stg, standings.match_outcomes(stg))
 
 
@@ -491,14 +494,14 @@ def elt_refresh(
     )
 
 
-def matches_current_merge(spark: SparkSession, source_dir: str, batches: int = 4) -> DataFrame:
+def matches_current_merge(spark: SparkSession, source_dir: str, batches: int = 3) -> DataFrame:
     """Current-state matches table kept by merging loads into a stored table."""
     store = merge.VersionedStore(spark, f"{run_dir(spark, 'matches-merge')}/current_matches", schemas.RAW_MATCHES)
     raw = _read(spark, source_dir, "raw_matches")
     return merge.apply_loads(spark, raw, store, merge.upsert_by_key(staging.MATCH_KEYS), batches)
 
 
-def squad_current_merge(spark: SparkSession, source_dir: str, batches: int = 4) -> DataFrame:
+def squad_current_merge(spark: SparkSession, source_dir: str, batches: int = 3) -> DataFrame:
     """Current squads kept by replacing each team-season's squad per load."""
     store = merge.VersionedStore(spark, f"{run_dir(spark, 'squad-merge')}/current_squads", schemas.RAW_PLAYERS)
     raw = _read(spark, source_dir, "raw_players")

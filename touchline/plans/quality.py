@@ -57,21 +57,27 @@ def key_checks(models: dict[str, DataFrame]) -> DataFrame:
     """The six declared checks: unique and not_null on each model's tested key.
 
     ``models`` maps stg_matches, stg_teams and stg_team_squad to their frames.
-    Each check is one aggregate over its model; failures are counted, not raised.
+    Both checks of a model come from one pass: rows are counted per key
+    value, then the per-value counts give the NULL rows and the values seen
+    more than once. Failures are counted, not raised.
     """
     tested = {"stg_matches": "match_id", "stg_teams": "team_season_id", "stg_team_squad": "player_season_team_id"}
     frames = []
     for model, column in tested.items():
-        df = models[model]
-        dup = check_unique(df, column).agg(F.count(F.lit(1)).alias("failures"))
-        frames.append(dup.select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                                 F.lit("unique").alias("check_name"), "failures"))
-        nulls = df.agg(F.count(F.when(F.col(column).isNull(), 1)).alias("failures"))
-        frames.append(nulls.select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                                   F.lit("not_null").alias("check_name"), "failures"))
+        per_value = models[model].groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+        totals = per_value.agg(
+            F.count(F.when(F.col(column).isNotNull() & (F.col("n") > 1), 1)).alias("unique"),
+            F.coalesce(F.sum(F.when(F.col(column).isNull(), F.col("n"))), F.lit(0)).alias("not_null"),
+        )
+        frames.append(totals.select(
+            F.lit(model).alias("model"), F.lit(column).alias("column_name"),
+            F.explode(F.array(
+                F.struct(F.lit("unique").alias("check_name"), F.col("unique").cast("bigint").alias("failures")),
+                F.struct(F.lit("not_null").alias("check_name"), F.col("not_null").cast("bigint").alias("failures")),
+            )).alias("c"),
+        ).select("model", "column_name", "c.check_name", "c.failures"))
     out = reduce(DataFrame.unionByName, frames)
-    return out.select("model", "column_name", "check_name", F.col("failures").cast("bigint"),
-                      (F.col("failures") == 0).alias("passed"))
+    return out.select("model", "column_name", "check_name", "failures", (F.col("failures") == 0).alias("passed"))
 
 
 def _number_text(c: Column) -> Column:

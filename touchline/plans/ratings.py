@@ -13,6 +13,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.session import shared_dir
+
 START, K = 1500.0, 20.0
 
 RATING_SCHEMA = "season_id string, team_id string, rating double, matches bigint"
@@ -22,7 +24,7 @@ def team_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
     """(season_id, team_id, component): the smallest team id reachable from
     each team over the season's matches."""
     pairs = edges.select("season_id", F.col("home_team_id").alias("a"), F.col("away_team_id").alias("b"))
-    links = pairs.unionByName(pairs.select("season_id", F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    links = pairs.unionByName(pairs.select("season_id", F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
     labels = links.select("season_id", F.col("a").alias("team_id")).distinct().withColumn("component", F.col("team_id"))
     labels = labels.checkpoint()
     for _ in range(max_rounds):
@@ -65,9 +67,12 @@ def _replay(matches: pd.DataFrame) -> pd.DataFrame:
 
 def elo_ratings(outcomes: DataFrame) -> DataFrame:
     """Rating after each team's last match of the season, and matches played."""
+    shared_dir(outcomes.sparkSession)
+    # The finished matches are read by every propagation round and by the
+    # replay; a checkpoint in the shared folder computes them once.
     games = outcomes.where(F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull()).select(
         "season_id", "match_id", "kickoff_at", "home_team_id", "away_team_id", "home_team_status"
-    )
+    ).checkpoint()
     components = team_components(games).withColumnRenamed("team_id", "home_team_id")
     tagged = games.join(components, ["season_id", "home_team_id"])
     return tagged.groupBy("season_id", "component").applyInPandas(
