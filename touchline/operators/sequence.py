@@ -4,8 +4,9 @@ A plain ``lag`` window puts every row of a key into one task. A key that was
 polled live can hold a large share of all rows, so the history is cut into
 time buckets: ``lag`` runs within each (key, bucket), and the first row of a
 bucket takes the last row of the key's previous non-empty bucket, found over a
-small frame of one row per (key, bucket). The result is exact and the hot key
-spreads over as many tasks as it has buckets.
+small frame of one row per (key, bucket). Buckets are hours of the stamp, so
+the result is exact and a hot key spreads over as many tasks as it has hours
+with loads.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def with_previous(
     whose ``previous_`` columns are NULL.
     """
     keys = list(keys)
-    bucket = bucket if bucket is not None else F.date_trunc("day", F.col(order_col))
+    bucket = bucket if bucket is not None else F.date_trunc("hour", F.col(order_col))
     cols = [order_col] + [c for c in carried if c != order_col]
     staged = df.withColumn("_bucket", bucket)
     order = F.col(order_col).asc_nulls_last()

@@ -188,16 +188,21 @@ def duplicate_payloads(landed: DataFrame) -> DataFrame:
     """Responses repeating an earlier response to the same request byte for byte.
 
     Bodies are compared by SHA-256 digest, so only ids, stamps and digests
-    cross the shuffle, never the bodies themselves.
+    cross a shuffle, never the bodies. The first response of each group
+    (earliest fetch, then lowest id) is an aggregate, combined map-side, so a
+    request landed very many times does not gather its copies in one task;
+    the copies then meet their group's first row in a join that adaptive
+    execution splits when one group is large.
     """
     keyed = landed.select(
         "response_id", *REQUEST, "fetched_at",
         F.sha2(F.encode(F.col("body"), "UTF-8"), 256).alias("digest"),
     )
-    group = Window.partitionBy(*REQUEST, "digest").orderBy(
-        F.col("fetched_at").asc_nulls_first(), F.col("response_id").asc_nulls_first()
+    group = [*REQUEST, "digest"]
+    order = F.struct(F.col("fetched_at").isNotNull().alias("_stamped"), "fetched_at", "response_id")
+    firsts = keyed.groupBy(*group).agg(F.min(order)["response_id"].alias("first_response_id"))
+    firsts = firsts.select(*[F.col(c).alias(f"_g_{c}") for c in group], "first_response_id")
+    joined = keyed.join(firsts, [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in group])
+    return joined.where(F.col("response_id") != F.col("first_response_id")).select(
+        "response_id", "first_response_id", "feed", "season_id", "fetched_at"
     )
-    ranked = keyed.withColumn("_rn", F.row_number().over(group)).withColumn(
-        "first_response_id", F.first("response_id").over(group)
-    )
-    return ranked.where(F.col("_rn") > 1).select("response_id", "first_response_id", "feed", "season_id", "fetched_at")
