@@ -531,3 +531,140 @@ def live_standings(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "live-standings")
     live.run_live_standings(spark, source_dir, root)
     return live.live_standings(spark, root)
+
+
+# ---- building blocks, each runnable on its own ------------------------------
+
+def json_payload_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every landed response with its parsed top level: whether the body is a
+    usable JSON object, the reason if not, and the record array as text."""
+    parsed = L.parse_envelope(_read(spark, source_dir, "landed_responses"))
+    return parsed.select(
+        "response_id", "feed", "season_id", "http_status",
+        F.col("reason").isNull().alias("usable"), "reason",
+        F.coalesce(F.col("envelope.data"), F.col("envelope.players")).alias("records"),
+    )
+
+
+def table_scan(spark: SparkSession, source_dir: str, name: str = "raw_matches") -> DataFrame:
+    """A whole raw table, read with its declared schema."""
+    return _read(spark, source_dir, name)
+
+
+def publish_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """stg_matches rebuilt as a stored table in the staging layer, read back."""
+    layers = pipeline.create_layers(spark, run_dir(spark, "publish-table"))
+    return spark.table(tables.publish_table(_stg_matches(spark, source_dir), layers["staging"], "stg_matches"))
+
+
+def batch_stamp(spark: SparkSession, source_dir: str, loaded_at: str = DEFAULT_LOADED_AT) -> DataFrame:
+    """Rows of the three flattened extracts per stamp: one run, one stamp."""
+    landed = _read(spark, source_dir, "landed_responses")
+    extracts = {
+        "raw_teams": L.flatten_teams(landed, loaded_at),
+        "raw_players": L.flatten_squads(L.squad_scope(landed), loaded_at),
+        "raw_matches": L.flatten_matches(landed, loaded_at),
+    }
+    counted = [df.groupBy("loaded_at").count().select(F.lit(t).alias("table_name"), "loaded_at", F.col("count").alias("rows"))
+               for t, df in extracts.items()]
+    return counted[0].unionByName(counted[1]).unionByName(counted[2])
+
+
+def mask_unfinished_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Flattened match rows with final scores only where the period is FullTime."""
+    return L.flatten_matches(_read(spark, source_dir, "landed_responses")).select(
+        "match_id", "season_id", "status", "home_score_ht", "home_score", "away_score_ht", "away_score"
+    )
+
+
+def finished_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current matches whose status is exactly FullTime."""
+    return staging.finished(_stg_matches(spark, source_dir))
+
+
+def standings_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Home and away records added into totals and goal differences."""
+    return standings.fact_standings(_read(spark, source_dir, "raw_matches"))
+
+
+def home_away_join(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Home and away records side by side, matched on team id and season."""
+    table = standings.fact_standings(_read(spark, source_dir, "raw_matches"))
+    return table.select(
+        "season_id", "team_id", "team_name", "total_home_games", "total_home_points", "total_away_games",
+        "total_away_points", "loaded_at",
+    )
+
+
+def latest_row_per_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Newest raw row per (match_id, season_id), raw layout."""
+    return staging.current_matches(_read(spark, source_dir, "raw_matches"))
+
+
+def latest_snapshot_per_group(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every row of the newest squad load per (team_id, season_id), raw layout."""
+    return staging.current_squads(_read(spark, source_dir, "raw_players"))
+
+
+def standings_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The league table in its published order."""
+    return standings.standings_order(standings.fact_standings(_read(spark, source_dir, "raw_matches")))
+
+
+def teams_sorted(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current teams sorted by name, then season, NULLs last."""
+    return _stg_teams(spark, source_dir).orderBy(F.col("team_name").asc_nulls_last(), F.col("season_id").asc_nulls_last())
+
+
+def union_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored team history and a new teams extract stacked by column name,
+    duplicates kept; the extract has no stamp until it is loaded."""
+    history_rows = _read(spark, source_dir, "raw_teams")
+    extract = L.flatten_teams(_read(spark, source_dir, "landed_responses"), None)
+    return history_rows.unionByName(extract, allowMissingColumns=True)
+
+
+def surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Surrogate key of every distinct (match_id, season_id) in raw_matches."""
+    from touchline.functions.columns import surrogate_key as key
+
+    raw = _read(spark, source_dir, "raw_matches").select("match_id", "season_id").distinct()
+    return raw.select("match_id", "season_id", key("match_id", "season_id").alias("match_season_id"))
+
+
+def scalar_casts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging's text and integer casts of the current matches."""
+    return _stg_matches(spark, source_dir).select(
+        "match_id", "season_id", "matchweek", "home_score_halftime", "home_score_final", "home_redcards",
+        "away_score_halftime", "away_score_final", "away_redcards", "attendance",
+    )
+
+
+def temporal_casts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staging's date casts of the current squads: birth and joining dates."""
+    return _stg_squad(spark, source_dir).select("season_id", "team_id", "player_id", "birth_date", "joined_club")
+
+
+def audit_timestamp(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The current teams with their load stamp and build stamp."""
+    return _stg_teams(spark, source_dir, as_of).select("team_season_id", "loaded_at", "created_at")
+
+
+def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tested key values seen more than once in each staging model, with counts."""
+    from touchline.plans.quality import check_unique as unique
+
+    checks = [
+        unique(_stg_matches(spark, source_dir), "match_id").select(F.lit("stg_matches").alias("model"), F.col("match_id").alias("value"), "count"),
+        unique(_stg_teams(spark, source_dir), "team_season_id").select(F.lit("stg_teams").alias("model"), F.col("team_season_id").alias("value"), "count"),
+        unique(_stg_squad(spark, source_dir), "player_season_team_id").select(
+            F.lit("stg_team_squad").alias("model"), F.col("player_season_team_id").alias("value"), "count"),
+    ]
+    return checks[0].unionByName(checks[1]).unionByName(checks[2])
+
+
+def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current squad rows whose surrogate key is NULL because a part is NULL."""
+    from touchline.plans.quality import check_not_null as not_null
+
+    return not_null(_stg_squad(spark, source_dir), "player_season_team_id")
