@@ -64,6 +64,12 @@ def test_streamed_ingest_appends_each_payload_once(spark, data_dir):
 def test_ingest_run_and_refresh(spark, data_dir):
     path = f"{data_dir}/{SMALL}"
     report = {r["table_name"]: r for r in jobs.ingest_run(spark, path).collect()}
+    from touchline.sources import landed as L
+
+    landed = read_table(spark, path, "landed_responses")
+    assert report["raw_teams"]["payloads_used"] == L.usable(landed, "teams").count()
+    assert report["raw_matches"]["payloads_used"] == L.usable(landed, "matches").count()
+    assert report["raw_players"]["payloads_used"] == L.usable(L.squad_scope(landed), "squad").count()
     assert report["raw_matches"]["rows_appended"] == jobs.flatten_matches(spark, path).count()
     assert report["raw_players"]["rows_appended"] == jobs.flatten_squads(spark, path).join(
         jobs.distinct_team_keys(spark, path), ["season_id", "team_id"], "left_semi").count()

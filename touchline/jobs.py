@@ -450,7 +450,8 @@ def publish_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Persistent stg_matches view over a raw table that is appended to afterwards."""
     layers = pipeline.create_layers(spark, run_dir(spark, "publish-view"))
     raw = f"{layers['raw']}.raw_matches"
-    tables.load_table(tables.align(_read(spark, source_dir, "raw_matches"), schemas.RAW_MATCHES), raw, "fail")
+    tables.load_table(tables.align(_read(spark, source_dir, "raw_matches"), schemas.RAW_MATCHES), raw, "fail",
+                      pipeline.RAW_PARTITIONING)
     view = tables.publish_view(spark, layers["staging"], "stg_matches", staging.view_sql("stg_matches", raw))
     tables.load_table(spark.table(raw).where(F.col("season_id") == 2025), raw, "append")
     return spark.table(view)

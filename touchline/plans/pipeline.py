@@ -22,6 +22,10 @@ from touchline.sources.tables import align, ensure_layer, load_table, publish_ta
 
 LAYERS = ("raw", "staging", "marts", "quarantine")
 
+# Raw tables are laid out by season: every dedup key and every season filter
+# includes it, so refreshes of a few seasons read only their folders.
+RAW_PARTITIONING = ["season_id"]
+
 
 def create_layers(spark: SparkSession, root: str) -> dict[str, str]:
     """Create the catalog layers with folders under ``root``; returns their names.
@@ -39,7 +43,7 @@ def create_layers(spark: SparkSession, root: str) -> dict[str, str]:
 def seed_raw(spark: SparkSession, layer: str, raws: dict[str, DataFrame]) -> None:
     """Copy existing raw history into the raw layer's tables."""
     for table, df in raws.items():
-        load_table(align(df, schemas.RAW_SCHEMAS[table]), f"{layer}.{table}", "fail")
+        load_table(align(df, schemas.RAW_SCHEMAS[table]), f"{layer}.{table}", "fail", RAW_PARTITIONING)
 
 
 def ingest_run(
@@ -58,12 +62,21 @@ def ingest_run(
         "raw_players": ("squad", squads_in_scope, L.flatten_squads),
         "raw_matches": ("matches", landed, L.flatten_matches),
     }
+    # Usable payloads per feed in one pass over the envelopes; squads count
+    # only when their team-season is in scope.
+    in_scope = L.usable(landed).join(
+        squads_in_scope.select("response_id").withColumn("_scoped", F.lit(True)), "response_id", "left"
+    )
+    used = {
+        r["feed"]: r["n"]
+        for r in in_scope.where((F.col("feed") != "squad") | F.col("_scoped"))
+        .groupBy("feed").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
     report = []
     for table, (feed, source, flatten) in feeds.items():
         rows = align(flatten(source, loaded_at), schemas.RAW_SCHEMAS[table])
-        appended = load_table(rows, f"{raw_layer}.{table}", "append")
-        used = L.usable(source, feed).count()
-        report.append((table, used, appended))
+        appended = load_table(rows, f"{raw_layer}.{table}", "append", RAW_PARTITIONING)
+        report.append((table, used.get(feed, 0), appended))
     load_table(L.payload_quarantine(landed), f"{quarantine_layer}.rejected_payloads", "append")
     return spark.createDataFrame(report, "table_name string, payloads_used bigint, rows_appended bigint")
 

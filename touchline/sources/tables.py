@@ -39,13 +39,15 @@ def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 
 
-def load_table(df: DataFrame, name: str, mode: str = "append") -> int:
+def load_table(df: DataFrame, name: str, mode: str = "append", partition_by: list[str] | None = None) -> int:
     """Write ``df`` to the catalog table ``name``.
 
     ``append`` adds rows matched by column name (created when absent),
     ``replace`` leaves only this write, ``fail`` raises if the table exists.
-    Returns the number of rows written, observed during the write itself so
-    the frame is not computed twice. Any failed write raises.
+    ``partition_by`` lays out a table that this write creates (appends keep
+    the existing layout). Returns the number of rows written, observed
+    during the write itself so the frame is not computed twice. Any failed
+    write raises.
     """
     from pyspark.sql import Observation
 
@@ -55,8 +57,11 @@ def load_table(df: DataFrame, name: str, mode: str = "append") -> int:
     observed = Observation(f"rows_{name.replace('.', '_')}")
     counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
     if mode == "append" and table_exists(spark, name):
-        counted = counted.select(*spark.table(name).columns)
-    counted.write.mode(WRITE_MODES[mode]).saveAsTable(name)
+        existing = spark.catalog.listColumns(name)
+        writer = counted.select(*[c.name for c in existing]).write.partitionBy(*[c.name for c in existing if c.isPartition])
+    else:
+        writer = counted.write.partitionBy(*partition_by) if partition_by else counted.write
+    writer.mode(WRITE_MODES[mode]).saveAsTable(name)
     return int(observed.get.get("rows", 0))
 
 
