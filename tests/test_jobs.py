@@ -197,3 +197,31 @@ def test_plan_is_skew_safe_and_stays_in_the_jvm(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_rating_trend_matches_brute_force(spark, data_dir):
+    path = f"{data_dir}/odd"
+    outcomes = standings.match_outcomes(staging.stg_matches(read_table(spark, path, "raw_matches")))
+    by_season = {}
+    for r in outcomes.collect():
+        if r["home_team_id"] is not None and r["away_team_id"] is not None:
+            by_season.setdefault(r["season_id"], []).append(r)
+    want, counts = {}, Counter()
+    for season, ms in by_season.items():
+        ms.sort(key=lambda r: (r["kickoff_at"] is None, r["kickoff_at"] or datetime.min,
+                               r["match_id"] is None, r["match_id"] or ""))
+        rating = {}
+        for r in ms:
+            h, a = r["home_team_id"], r["away_team_id"]
+            rh, ra = rating.get(h, 1500.0), rating.get(a, 1500.0)
+            e = 1 / (1 + 10 ** ((ra - rh) / 400))
+            s = {"W": 1.0, "D": 0.5, "L": 0.0}[r["home_team_status"]]
+            rating[h], rating[a] = rh + 20 * (s - e), ra - 20 * (s - e)
+            for t in (h, a):
+                want[(season, t, r["matchweek"])] = rating[t]
+                counts[(season, t, r["matchweek"])] += 1
+    got = {(r["season_id"], r["team_id"], r["matchweek"]): (r["rating"], r["matches"])
+           for r in jobs.rating_trend(spark, path).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert math.isclose(got[k][0], v, abs_tol=1e-6) and got[k][1] == counts[k]

@@ -181,6 +181,16 @@ def elo_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return ratings.elo_ratings(_outcomes(spark, source_dir))
 
 
+def rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Elo rating of each team after every matchweek it played."""
+    return ratings.rating_trend(_outcomes(spark, source_dir))
+
+
+def attendance_by_kickoff_slot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attendance per season, weekday and kickoff hour."""
+    return match_reports.attendance_by_kickoff_slot(_stg_matches(spark, source_dir))
+
+
 def result_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Win/draw/loss probabilities for the current matches not yet finished."""
     shared_dir(spark)

@@ -205,3 +205,19 @@ def preview_rows(stg: DataFrame, n: int = 20) -> DataFrame:
         .select("match_id", "season_id", "matchweek", "kickoff_at", "home_team", "away_team", "status",
                 "home_score_final", "away_score_final")
     )
+
+
+def attendance_by_kickoff_slot(stg: DataFrame) -> DataFrame:
+    """Crowds per season, weekday (1 Sunday .. 7 Saturday) and kickoff hour of
+    finished current matches: matches, mean attendance and the slot's share
+    of the season's total attendance."""
+    rows = finished(stg).where(F.col("attendance").isNotNull() & F.col("kickoff_at").isNotNull())
+    slots = rows.groupBy(
+        "season_id", F.dayofweek("kickoff_at").alias("weekday"), F.hour("kickoff_at").alias("kickoff_hour")
+    ).agg(
+        F.count_distinct("match_id").alias("matches"),
+        F.avg("attendance").alias("avg_attendance"),
+        F.sum("attendance").cast("bigint").alias("_total"),
+    )
+    season_total = F.sum("_total").over(Window.partitionBy("season_id"))
+    return slots.withColumn("attendance_share", F.col("_total") / season_total).drop("_total")
