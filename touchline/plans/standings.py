@@ -201,10 +201,13 @@ def standings_positions(standings: DataFrame) -> DataFrame:
 def standings_movement(from_positions: DataFrame, to_positions: DataFrame) -> DataFrame:
     """Change of position per (season, team id, name) between two moments."""
     keys = ["season_id", "team_id", "team_name"]
-    f = from_positions.select(*keys, F.col("position").alias("from_position"))
-    t = to_positions.select(*keys, F.col("position").alias("to_position"))
-    return f.join(t, keys, "full_outer").select(
-        *keys, "from_position", "to_position", (F.col("from_position") - F.col("to_position")).alias("moved")
+    f = from_positions.select(*[F.col(k).alias(f"f_{k}") for k in keys], F.col("position").alias("from_position"))
+    t = to_positions.select(*[F.col(k).alias(f"t_{k}") for k in keys], F.col("position").alias("to_position"))
+    # A team name may be NULL; NULL names still identify the same row at both moments.
+    joined = f.join(t, [F.col(f"f_{k}").eqNullSafe(F.col(f"t_{k}")) for k in keys], "full_outer")
+    return joined.select(
+        *[F.coalesce(F.col(f"f_{k}"), F.col(f"t_{k}")).alias(k) for k in keys],
+        "from_position", "to_position", (F.col("from_position") - F.col("to_position")).alias("moved"),
     )
 
 
