@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.functions.columns import DEFAULT_AS_OF, DEFAULT_LOADED_AT
 from touchline.plans import quality, staging, standings
-from touchline.session import run_dir
 from touchline.sources import landed as L
 from touchline.sources.tables import align, ensure_layer, load_table, publish_table, publish_view
 
@@ -118,7 +117,3 @@ def elt_refresh(
     load_table(quality.key_checks(models).withColumn("checked_at", F.current_timestamp()),
                f"{layers['quarantine']}.key_check_results", "append")
     return spark.table(name)
-
-
-def new_root(spark: SparkSession, purpose: str) -> str:
-    return run_dir(spark, purpose)
