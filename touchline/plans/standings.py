@@ -233,9 +233,8 @@ def standings_by_matchweek(outcomes: DataFrame) -> DataFrame:
     """Running table after each matchweek that occurs in a season.
 
     Per team and matchweek the results of that week are aggregated first,
-    then a running sum over matchweeks gives the totals; the matchweek grid
-    is the season's distinct matchweeks joined to each team from its first
-    week on. Distinct-match counting stays exact because a match has a single
+    then a running sum over matchweeks gives the totals; each team's weeks
+    are the season's distinct matchweeks from its first week on. Distinct-match counting stays exact because a match has a single
     matchweek: each (team, match) pair is counted in exactly one week.
     """
     rows = team_side_rows(outcomes).where(F.col("matchweek").isNotNull())
@@ -255,9 +254,16 @@ def standings_by_matchweek(outcomes: DataFrame) -> DataFrame:
         F.coalesce(F.sum("goals_for"), F.lit(0)).alias("goals_for"),
         F.coalesce(F.sum("goals_against"), F.lit(0)).alias("goals_against"),
     )
-    weeks = outcomes.where(F.col("matchweek").isNotNull()).select("season_id", "matchweek").distinct()
+    # The season's matchweeks as one short sorted list per season; each team
+    # takes the weeks from its first one on.
+    weeks = outcomes.where(F.col("matchweek").isNotNull()).groupBy("season_id").agg(
+        F.array_sort(F.collect_set("matchweek")).alias("weeks")
+    )
     first_week = weekly.groupBy("season_id", "team_id").agg(F.min("matchweek").alias("first_week"))
-    grid = weeks.join(first_week, "season_id").where(F.col("matchweek") >= F.col("first_week")).drop("first_week")
+    grid = first_week.join(weeks, "season_id").select(
+        "season_id", "team_id",
+        F.explode(F.filter("weeks", lambda w: w >= F.col("first_week"))).alias("matchweek"),
+    )
     measures = ["games", "wins", "draws", "losses", "points", "goals_for", "goals_against"]
     running = Window.partitionBy("season_id", "team_id").orderBy("matchweek").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
