@@ -225,3 +225,15 @@ def test_rating_trend_matches_brute_force(spark, data_dir):
     assert set(got) == set(want)
     for k, v in want.items():
         assert math.isclose(got[k][0], v, abs_tol=1e-6) and got[k][1] == counts[k]
+
+
+def test_heavy_hitters_find_every_hot_key_exactly(spark):
+    from touchline.operators.sketches import heavy_hitters
+
+    data = [("hot", 1)] * 3000 + [(None, 1)] * 600 + [("warm", 2)] * 150 + [(f"k{i}", i % 5) for i in range(6000)]
+    df = spark.createDataFrame(data, "match_id string, season_id int")
+    n = len(data)
+    truth = Counter(data)
+    want = {k: c for k, c in truth.items() if c > 0.01 * n}
+    got = {(r["match_id"], r["season_id"]): r["rows_approx"] for r in heavy_hitters(df, ["match_id", "season_id"], 0.01, sample_rows=2000).collect()}
+    assert got == want
