@@ -237,3 +237,18 @@ def test_heavy_hitters_find_every_hot_key_exactly(spark):
     want = {k: c for k, c in truth.items() if c > 0.01 * n}
     got = {(r["match_id"], r["season_id"]): r["rows_approx"] for r in heavy_hitters(df, ["match_id", "season_id"], 0.01, sample_rows=2000).collect()}
     assert got == want
+
+
+def test_second_refresh_with_same_stamp_keeps_the_standings(spark, data_dir):
+    from touchline.plans import pipeline
+    from touchline.sources import landed as L
+
+    path = f"{data_dir}/{SMALL}"
+    landed = read_table(spark, path, "landed_responses")
+    raws = {t: read_table(spark, path, t) for t in ("raw_teams", "raw_players", "raw_matches")}
+    once = pipeline.elt_refresh(spark, landed, raws, run_dir(spark, "elt-test"), runs=1)
+    root = run_dir(spark, "elt-test")
+    twice = pipeline.elt_refresh(spark, landed, raws, root, runs=2)
+    assert rows(once) == rows(twice)
+    layer = pipeline.create_layers(spark, root)["raw"]
+    assert spark.table(f"{layer}.raw_matches").count() == raws["raw_matches"].count() + 2 * L.flatten_matches(landed).count()

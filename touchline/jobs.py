@@ -64,6 +64,12 @@ def _outcomes(spark, source_dir, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def _view_over_files(spark: SparkSession, source_dir: str, model: str, table: str, layer: str = "staging") -> str:
+    """Publish a staging model as a persistent view over the raw table's files.
+
+    The layer's folder is placed under the shared checkpoint directory when
+    the layer does not exist yet, so no warehouse folder appears elsewhere.
+    """
+    tables.ensure_layer(spark, layer, f"{shared_dir(spark)}/{layer}.db")
     source = f"parquet.`{source_dir.rstrip('/')}/{table}.parquet`"
     return tables.publish_view(spark, layer, model, staging.view_sql(model, source))
 
