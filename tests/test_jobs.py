@@ -252,3 +252,18 @@ def test_second_refresh_with_same_stamp_keeps_the_standings(spark, data_dir):
     assert rows(once) == rows(twice)
     layer = pipeline.create_layers(spark, root)["raw"]
     assert spark.table(f"{layer}.raw_matches").count() == raws["raw_matches"].count() + 2 * L.flatten_matches(landed).count()
+
+
+def test_scope_filters_reach_the_scan(spark, data_dir):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "4000")
+    df = jobs.extract_scope(spark, f"{data_dir}/{SMALL}")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "PushedFilters" in plan and "EqualTo(feed,matches)" in plan
+
+
+def test_command_line_writes_a_job_result(spark, data_dir, tmp_path):
+    from touchline.__main__ import main
+
+    main(["season_summary", f"{data_dir}/{SMALL}", "--output", str(tmp_path / "summary")])
+    assert spark.read.parquet(str(tmp_path / "summary")).count() == jobs.season_summary(spark, f"{data_dir}/{SMALL}").count()
