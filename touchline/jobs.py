@@ -485,8 +485,12 @@ def jdbc_roundtrip(spark: SparkSession, source_dir: str, url: str | None = None,
     """stg_teams inserted into a database table in batches, then read back.
 
     Without ``url`` the database is an in-memory embedded Derby database that
-    only this process can see.
+    only this process can see. That needs every task in the driver's JVM, so
+    it is only allowed in local mode; on a cluster pass the URL of a database
+    the executors can reach.
     """
+    if url is None and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("jdbc_roundtrip needs a database url on a cluster")
     url = url or f"jdbc:derby:memory:teams_{uuid.uuid4().hex[:8]};create=true"
     stg = _stg_teams(spark, source_dir)
     tables.write_jdbc(stg, url, "STG_TEAMS", batch_size)
