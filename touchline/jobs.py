@@ -197,6 +197,12 @@ def attendance_by_kickoff_slot(spark: SparkSession, source_dir: str) -> DataFram
     return match_reports.attendance_by_kickoff_slot(_stg_matches(spark, source_dir))
 
 
+def age_and_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean current-squad age against points per game per team-season."""
+    ages = squad_reports.player_age_profile(_stg_squad(spark, source_dir))
+    return squad_reports.age_and_points(ages, standings.team_side_rows(_outcomes(spark, source_dir)))
+
+
 def result_predictor(spark: SparkSession, source_dir: str) -> DataFrame:
     """Win/draw/loss probabilities for the current matches not yet finished."""
     shared_dir(spark)

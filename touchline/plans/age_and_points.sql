@@ -1,0 +1,59 @@
+WITH current_rows AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (PARTITION BY match_id, season_id ORDER BY loaded_at DESC NULLS FIRST, matchweek ASC NULLS FIRST, kickoff ASC NULLS FIRST, status ASC NULLS FIRST, result_type ASC NULLS FIRST, ground ASC NULLS FIRST, home_team ASC NULLS FIRST, home_team_id ASC NULLS FIRST, home_abbr ASC NULLS FIRST, home_score_ht ASC NULLS FIRST, home_score ASC NULLS FIRST, home_redcard ASC NULLS FIRST, away_team ASC NULLS FIRST, away_team_id ASC NULLS FIRST, away_abbr ASC NULLS FIRST, away_score_ht ASC NULLS FIRST, away_score ASC NULLS FIRST, away_redcard ASC NULLS FIRST, attendance ASC NULLS FIRST) AS rn
+        FROM raw_matches
+    ) WHERE rn = 1
+),
+stg AS (
+    SELECT md5(match_id || CAST(season_id AS VARCHAR)) AS match_season_id, match_id,
+        CAST(season_id AS VARCHAR) AS season_id, CAST(matchweek AS INTEGER) AS matchweek,
+        CAST(kickoff AS TIMESTAMP) AS kickoff_at, status, result_type, ground, home_team, home_team_id,
+        CAST(home_score_ht AS INTEGER) AS home_score_halftime, CAST(home_score AS INTEGER) AS home_score_final,
+        CAST(home_redcard AS INTEGER) AS home_redcards, away_team, away_team_id,
+        CAST(away_score_ht AS INTEGER) AS away_score_halftime, CAST(away_score AS INTEGER) AS away_score_final,
+        CAST(away_redcard AS INTEGER) AS away_redcards, CAST(attendance AS INTEGER) AS attendance, loaded_at,
+        TIMESTAMPTZ '2026-01-10 00:00:00+00' AS created_at
+    FROM current_rows
+),
+outcomes AS (
+    SELECT season_id, match_id, home_team_id, home_team, home_score_final, away_score_final, away_team_id, away_team,
+        CASE WHEN home_score_final > away_score_final THEN 3 WHEN home_score_final = away_score_final THEN 1 ELSE 0 END AS home_team_points,
+        CASE WHEN home_score_final > away_score_final THEN 'W' WHEN home_score_final = away_score_final THEN 'D' ELSE 'L' END AS home_team_status,
+        CASE WHEN home_score_final > away_score_final THEN 0 WHEN home_score_final = away_score_final THEN 1 ELSE 3 END AS away_team_points,
+        CASE WHEN home_score_final > away_score_final THEN 'L' WHEN home_score_final = away_score_final THEN 'D' ELSE 'W' END AS away_team_status,
+        loaded_at, created_at, matchweek, kickoff_at
+    FROM stg WHERE status = 'FullTime'
+),
+team_rows AS (
+    SELECT season_id, match_id, matchweek, kickoff_at, home_team_id AS team_id, home_team_status AS result, home_team_points AS points,
+        home_score_final AS goals_for, away_score_final AS goals_against FROM outcomes
+    UNION ALL
+    SELECT season_id, match_id, matchweek, kickoff_at, away_team_id, away_team_status, away_team_points,
+        away_score_final, home_score_final FROM outcomes
+),
+current_squad AS (
+    SELECT * EXCLUDE (rk) FROM (
+        SELECT *, rank() OVER (PARTITION BY team_id, season_id ORDER BY loaded_at DESC NULLS FIRST) AS rk FROM raw_players
+    ) WHERE rk = 1
+),
+squad AS (
+    SELECT md5(player_id || CAST(season_id AS VARCHAR) || team_id) AS player_season_team_id,
+        CAST(season_id AS VARCHAR) AS season_id, team_id, player_id, display_name, first_name, last_name, position,
+        CAST(shirt_num AS INTEGER) AS shirt_num, CAST(birth_date AS DATE) AS birth_date, CAST(joined_club AS DATE) AS joined_club,
+        nationality, CAST(height_cm AS DOUBLE) AS height_cm, CAST(weight_kg AS DOUBLE) AS weight_kg, preferred_foot,
+        CAST(is_loan AS INTEGER) AS is_loan, loaded_at, TIMESTAMPTZ '2026-01-10 00:00:00+00' AS created_at
+    FROM current_squad
+),
+p AS (SELECT DISTINCT season_id, team_id, player_id, birth_date FROM squad WHERE player_id IS NOT NULL AND birth_date IS NOT NULL),
+a AS (
+    SELECT season_id, team_id, count(*) AS players,
+        avg(CAST(season_id AS INTEGER) - year(birth_date)
+            - CASE WHEN month(birth_date) > 8 OR (month(birth_date) = 8 AND day(birth_date) > 1) THEN 1 ELSE 0 END) AS avg_age
+    FROM p GROUP BY 1, 2
+),
+r AS (
+    SELECT season_id, team_id, count(DISTINCT match_id) AS games, CAST(sum(points) AS BIGINT) AS points
+    FROM team_rows WHERE team_id IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.season_id, a.team_id, a.players, a.avg_age, r.games, r.points / r.games AS points_per_game
+FROM a JOIN r ON a.season_id = r.season_id AND a.team_id = r.team_id

@@ -90,3 +90,21 @@ def team_season_profile(standings: DataFrame, teams: DataFrame, sizes: DataFrame
     return base.join(stadium, keys, "left").join(squad, keys, "left").select(
         *keys, "team_name", "total_points", "goal_difference", "stadium_name", "city", "capacity", "players"
     )
+
+
+def age_and_points(age_profile: DataFrame, team_rows: DataFrame) -> DataFrame:
+    """Mean squad age against points per game, per team-season.
+
+    ``team_rows`` holds one row per team and finished match (its own points);
+    teams are matched by id, so spellings do not split them. Both sides are
+    aggregated per team-season before they meet.
+    """
+    results = team_rows.groupBy("season_id", "team_id").agg(
+        F.count_distinct("match_id").alias("games"), F.sum("points").cast("bigint").alias("points")
+    )
+    return age_profile.select("season_id", "team_id", "players", "avg_age").join(
+        results, ["season_id", "team_id"]
+    ).select(
+        "season_id", "team_id", "players", "avg_age", "games",
+        (F.col("points") / F.col("games")).alias("points_per_game"),
+    )
