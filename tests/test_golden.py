@@ -12,6 +12,7 @@ from touchline.plans import quality, squad_reports, staging, standings
 T1, T2 = datetime(2026, 1, 1), datetime(2026, 1, 2)
 
 
+# Teams, grounds and players below are made up for the tests.
 def match(mid, home, away, status, hs, as_, load, season=2025, home_name=None, kickoff="2025-08-15T20:00:00+01:00"):
     return (
         mid, season, 1, kickoff, status, "NormalResult", "Ground",
