@@ -45,3 +45,21 @@ def test_live_table_withdraws_replaced_results(spark, data_dir):
     assert rows(got) == rows(standings.fact_standings(raw).select(*got.columns))
     assert got.schema.fieldNames() == standings.STANDINGS_COLUMNS
     assert schemas.RAW_MATCHES.fieldNames() == live.RAW_COLUMNS
+
+
+def test_streamed_ingest_over_parts_appends_each_payload_once(spark, data_dir):
+    from touchline.sources import landed as L
+    from touchline.streaming import ingest
+
+    table = pq.read_table(f"{data_dir}/odd/landed_responses.parquet")
+    folder = tempfile.mkdtemp(prefix="landed-arrivals-")
+    root = run_dir(spark, "ingest-test")
+    size = -(-table.num_rows // 3)
+    for i in range(3):
+        pq.write_table(table.slice(i * size, size), f"{folder}/landed_responses_{i}.parquet")
+        ingest.run_ingest(spark, folder, root, max_files_per_trigger=1)
+        ingest.run_ingest(spark, folder, root)
+    landed = read_table(spark, f"{data_dir}/odd", "landed_responses")
+    got = ingest.appended_rows(spark, root).drop("loaded_at")
+    assert rows(got) == rows(L.flatten_matches(landed).drop("loaded_at"))
+    assert rows(ingest.rejected(spark, root)) == rows(L.payload_quarantine(landed))
