@@ -474,7 +474,8 @@ def publish_view(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = f"{layers['raw']}.raw_matches"
     tables.load_table(tables.align(_read(spark, source_dir, "raw_matches"), schemas.RAW_MATCHES), raw, "fail",
                       pipeline.RAW_PARTITIONING)
-    view = tables.publish_view(spark, layers["staging"], "stg_matches", staging.view_sql("stg_matches", raw))
+    tables.ensure_layer(spark, "staging", f"{shared_dir(spark)}/staging.db")
+    view = tables.publish_view(spark, "staging", "stg_matches", staging.view_sql("stg_matches", raw))
     tables.load_table(spark.table(raw).where(F.col("season_id") == 2025), raw, "append")
     return spark.table(view)
 
