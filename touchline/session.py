@@ -35,6 +35,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     )
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
+    if master.startswith("local"):
+        # Keep the default catalog's folder out of the working directory.
+        builder = builder.config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="touchline-warehouse-"))
     return builder.getOrCreate()
 
 
