@@ -47,3 +47,31 @@ def test_dedup_rules_on_repeated_keys(spark):
     assert latest == {"a": (None, 9), "b": (t1, 2), None: (t1, 4)}
     snap = sorted((r["k"] or "", r["v"]) for r in latest_snapshot_per_group(df.where(F.col("loaded_at").isNotNull()), ["k"]).collect())
     assert snap == [("", 4), ("a", 1), ("a", 3), ("b", 2), ("b", 2)]
+
+
+def test_cast_violations_report_values_staging_would_reject(spark):
+    from touchline import schemas
+    from touchline.plans.quality import cast_violations
+
+    t = datetime(2026, 1, 1)
+    # Deliberately broken values, made up for the test.
+    teams = spark.createDataFrame(
+        [("1", 2025, "N", "S", "A", "G", "C", float("nan"), "E", t),
+         ("2", 2025, "N", "S", "A", "G", "C", 3.0e10, "E", t),
+         ("3", 2025, "N", "S", "A", "G", "C", 2.5, "E", t)],
+        schemas.RAW_TEAMS,
+    )
+    players = spark.createDataFrame(
+        [("1", 2025, "T", "p", "d", "f", "l", "F", 7.0, "", "2020-02-30", "E", 1.0, 1.0, "R", 0, t),
+         ("1", 2025, "T", "q", "d", "f", "l", "F", float("inf"), "2001-01-01", "2020-01-01", "E", 1.0, 1.0, "R", 0, t)],
+        schemas.RAW_PLAYERS,
+    )
+    got = {(r["source"], r["column_name"], r["value"]): r["rows"]
+           for r in cast_violations({"raw_teams": teams, "raw_players": players}).collect()}
+    assert got == {
+        ("raw_teams", "capacity", "NaN"): 1,
+        ("raw_teams", "capacity", "30000000000"): 1,
+        ("raw_players", "birth_date", ""): 1,
+        ("raw_players", "joined_club", "2020-02-30"): 1,
+        ("raw_players", "shirt_num", "Infinity"): 1,
+    }
