@@ -4,6 +4,8 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline as cp
 
 
@@ -18,7 +20,7 @@ def docs(spark, data_dir, tmp_path_factory):
     rows = [(i, _text(i), "de", "web" if i % 3 else None, 1) for i in range(60)]
     rows += [(60, _text(5) + " neu", "de", "web", 1), (61, _text(5), "de", "web", 1), (5, _text(5), "de", "web", 1)]
     rows += [(62, _text(99) + " " + benchmark.upper() + ".", None, "web", 1), (63, None, None, None, None), (64, "", "de", "web", 0), (65, "$$$ ### " * 200, "de", "web", 1), (None, _text(77), "de", "web", 1)]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _key int").repartition(3).write.parquet(f"{path}/documents.parquet")
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, _key int").withColumn("shard", F.col("_key") + 5).withColumn("n_words", F.lit("x")).repartition(3).write.parquet(f"{path}/documents.parquet")
     spark.createDataFrame([("a", benchmark), (None, None)], "item_id string, text string").write.parquet(f"{path}/benchmark.parquet")
     return path
 
@@ -31,7 +33,9 @@ def test_stages_decide_and_keep_the_columns(spark, docs):
     table = spark.read.parquet(f"{docs}/documents.parquet")
     everything = _ids(table)
     for name, stage in cp.STAGES[:-1]:
-        assert stage(spark, table, docs).columns == table.columns, name
+        kept = stage(spark, table, docs)
+        assert kept.columns == table.columns, name
+        assert kept.exceptAll(table.union(table)).isEmpty(), name  # rows are passed on unchanged
     good = _ids(cp.good_documents(spark, table, docs))
     assert 65 not in good and set(range(60)) <= set(good)
     assert everything - _ids(cp.distinct_documents(spark, table, docs)) == Counter({60: 1, 61: 1, 5: 1})

@@ -26,6 +26,21 @@ def row_key(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Co
     return F.xxhash64(df[id_col], df[text_col])
 
 
+def packed(df: DataFrame, *columns: Column | str) -> DataFrame:
+    """Whole rows in one column ``row``, beside the columns that an operator works with.
+
+    No other column of the table can clash with the operator's own names this way.
+    """
+    return df.select(F.struct("*").alias("row"), *columns)
+
+
+def unpacked(df: DataFrame, **added: Column | str) -> DataFrame:
+    """Packed rows as a table again, with columns added; one of the same name is replaced."""
+    fresh = {name: (F.col(value) if isinstance(value, str) else value).alias(name) for name, value in added.items()}
+    old = [name for name in df.schema["row"].dataType.names]
+    return df.select(*[fresh.pop(name, F.col("row")[name].alias(name)) for name in old], *fresh.values())
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint directory and read it back.
 

@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.common import row_key, stored
+from touchline.llm.common import packed, row_key, stored, unpacked
 
 _GAPS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -128,7 +128,7 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10, id_col: s
         lambda seen, p: F.struct(F.greatest(seen["end"], p["end"]).alias("end"), (seen["total"] + F.greatest(p["end"] - F.greatest(seen["end"], p["start"]), F.lit(0))).alias("total")),
     )
     found = found.select(F.col("key").alias("_key"), merged["total"].cast("long").alias("n_hit"), "hit_items")
-    keyed = docs.withColumn("_key", row_key(docs, id_col, text_col)).withColumn("n_words", F.size(split_words(F.col(text_col))).cast("long"))
-    joined = keyed.join(found, "_key", "left").drop("_key")
+    keyed = packed(docs, row_key(docs, id_col, text_col).alias("_key"), F.size(split_words(F.col(text_col))).cast("long").alias("n_words"))
+    joined = keyed.join(found, "_key", "left")
     none = F.array().cast("array<string>")
-    return joined.withColumns({"n_hit": F.coalesce("n_hit", F.lit(0).cast("long")), "hit_items": F.coalesce("hit_items", none)})
+    return unpacked(joined, n_words="n_words", n_hit=F.coalesce("n_hit", F.lit(0).cast("long")), hit_items=F.coalesce("hit_items", none))

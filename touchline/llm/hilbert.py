@@ -19,6 +19,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from touchline.llm.common import packed, unpacked
 from touchline.llm.running import with_position
 
 
@@ -80,17 +81,16 @@ def level_by_magnitude(value: Column, bits: int) -> Column:
 
 def with_curve_place(df: DataFrame, values: Sequence[str], magnitudes: Sequence[str], bits: int = 4, into: str = "curve_place") -> DataFrame:
     """Add each row's place on the curve through ``values`` (levels by count) and ``magnitudes`` (by power of two)."""
-    out, levels = df, []
+    held = packed(df, *[F.col(c).alias(f"value{i}") for i, c in enumerate(values)], *[level_by_magnitude(F.col(c), bits).alias(f"magnitude{i}") for i, c in enumerate(magnitudes)])
     for i, column in enumerate(values):
-        table = levels_by_count(df, column, bits).withColumnsRenamed({"value": f"_value{i}", "level": f"_level{i}"})
-        out = out.join(table, F.col(column).eqNullSafe(F.col(f"_value{i}")), "left")
-        levels.append(F.col(f"_level{i}"))
-    levels += [level_by_magnitude(F.col(c), bits) for c in magnitudes]
+        table = levels_by_count(df, column, bits).withColumnsRenamed({"value": f"of_value{i}", "level": f"level{i}"})
+        held = held.join(table, F.col(f"value{i}").eqNullSafe(F.col(f"of_value{i}")), "left")
+    levels = [f"level{i}" for i in range(len(values))] + [f"magnitude{i}" for i in range(len(magnitudes))]
     cell = F.lit(0).cast("long")
     for level in levels:
-        cell = cell * (1 << bits) + level
-    places = curve(df.sparkSession, len(levels), bits).withColumnRenamed("place", into)
-    return out.withColumn("_cell", cell).join(F.broadcast(places.withColumnRenamed("cell", "_cell")), "_cell").select(*df.columns, into)
+        cell = cell * (1 << bits) + F.col(level)
+    places = curve(df.sparkSession, len(levels), bits)
+    return unpacked(held.withColumn("cell", cell).join(F.broadcast(places), "cell"), **{into: "place"})
 
 
 def with_shards(df: DataFrame, order: Column, shards: int = 8, place: str = "curve_place") -> DataFrame:
@@ -99,11 +99,12 @@ def with_shards(df: DataFrame, order: Column, shards: int = 8, place: str = "cur
     Adds ``shard`` and ``slot``, the row's number within its shard, both from 0.
     ``order`` is a hash that orders the rows of one cell.
     """
+    held = packed(df, F.col(place).alias("place"), order.alias("order"))
     by_place = df.groupBy(place).agg(F.count("*").alias("_rows"))  # a bounded number of places
     earlier = Window.orderBy(place).rowsBetween(Window.unboundedPreceding, -1)
-    starts = by_place.select(F.col(place).alias("_place"), F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"), F.sum("_rows").over(Window.partitionBy()).alias("_all"))
-    numbered = with_position(df, [place], order, F.lit(1), "_position").join(F.broadcast(starts), F.col(place) == F.col("_place"))
-    rank = F.col("_before") + F.col("_position")
-    numbered = numbered.withColumn("_rank", rank).withColumn("shard", F.expr(f"(_rank * {shards} div _all)").cast("int"))
-    first = F.expr(f"((shard * _all + {shards - 1}) div {shards})")
-    return numbered.select(*df.columns, "shard", (F.col("_rank") - first).alias("slot"))
+    starts = by_place.select(F.col(place).alias("of_place"), F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("before"), F.sum("_rows").over(Window.partitionBy()).alias("total"))
+    numbered = with_position(held, ["place"], F.col("order"), F.lit(1)).join(F.broadcast(starts), F.col("place") == F.col("of_place"))
+    ranked = numbered.withColumn("rank", F.col("before") + F.col("position"))
+    ranked = ranked.withColumn("shard", F.expr(f"rank * {shards} div total").cast("int"))
+    first = F.expr(f"(shard * total + {shards - 1}) div {shards}")
+    return unpacked(ranked, shard="shard", slot=F.col("rank") - first)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from touchline.llm.common import stored
+from touchline.llm.common import packed, stored, unpacked
 
 # Elements that end a block of text, elements without an end tag, and elements whose content is no text of the page.
 BLOCKS = frozenset(
@@ -271,5 +271,5 @@ def with_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html
     """Add the main text of each page."""
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     induced = stored(wrappers(pages.select(host.alias("host"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))), "wrappers")
-    joined = pages.withColumn("_page_host", host).join(induced.withColumnRenamed("host", "_page_host"), "_page_host", "left")
-    return joined.withColumn("_main", _main_text(F.col(html_col), F.col("reference"), F.col("constant"))).select(*[pages[c] for c in pages.columns if c != into], F.col("_main").alias(into))
+    joined = packed(pages, F.col(html_col).alias("html"), host.alias("host")).join(induced, "host", "left")
+    return unpacked(joined, **{into: _main_text("html", "reference", "constant")})

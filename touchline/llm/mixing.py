@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.llm.common import packed, unpacked
 from touchline.llm.running import with_position
 
 #: Words in a block, and shards of the mix that all get the same quotas.
@@ -91,6 +92,7 @@ def mix(sized: DataFrame, weights: DataFrame, order: Column, share: float = 1.5,
     dealt = quotas(targets(sources, share, most)).withColumn("_blocks", F.greatest(F.ceil(F.col("source_size") / BLOCK_WORDS), F.lit(1)))
     picked = F.least(F.col("quota") * MIX_SHARDS, F.floor(F.col("_blocks") * most))
     dealt = dealt.withColumn("_picked", picked).withColumn("_shift", F.pmod(F.xxhash64(F.lit(seed), "source"), F.col("_blocks")))
-    placed = with_position(sized, ["source"], order, F.col("size")).withColumnRenamed("source", "_own")
+    held = packed(sized, "source", "size", order.alias("order"))
+    placed = with_position(held, ["source"], F.col("order"), F.col("size")).withColumnRenamed("source", "_own")
     joined = placed.join(dealt, F.col("_own").eqNullSafe(F.col("source")))
-    return joined.select(*sized.columns, "source_size", "target", _taken(BLOCK_WORDS).alias("taken"))
+    return unpacked(joined, source_size="source_size", target="target", taken=_taken(BLOCK_WORDS))

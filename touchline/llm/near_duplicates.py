@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import wordhash as wh
-from touchline.llm.common import row_key, stored
+from touchline.llm.common import packed, row_key, stored, unpacked
 from touchline.operators.components import connected_components
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
@@ -202,11 +202,11 @@ def with_duplicate_class(docs: DataFrame, similarity: float = SIMILARITY, id_col
     classes = connected_components(links.select("a", "b")).select(F.col("node").alias("text"), "component")
     member = copies.distinct().join(classes, "text", "left").select(F.col("key").alias("_key"), F.coalesce("component", "text").alias("_class"))
     # Rows without words stand alone, under their own keys.
-    labelled = docs.withColumn("_key", row_key(docs, id_col, text_col)).join(member, "_key", "left").withColumn("_class", F.coalesce("_class", "_key"))
-    labelled = labelled.withColumn("_row", F.struct(F.col(id_col), F.col("_key")))
-    firsts = labelled.groupBy(F.col("_class").alias("_of")).agg(F.min("_row").alias("_first"))
+    labelled = packed(docs, F.col(id_col).alias("id"), row_key(docs, id_col, text_col).alias("_key")).join(member, "_key", "left").withColumn("_class", F.coalesce("_class", "_key"))
+    labelled = labelled.withColumn("own", F.struct("id", "_key"))
+    firsts = labelled.groupBy(F.col("_class").alias("_of")).agg(F.min("own").alias("first"))
     joined = labelled.join(firsts, F.col("_class") == F.col("_of"))
-    return joined.select(*docs.columns, F.col(f"_first.{id_col}").alias("class_id"), (F.col("_row") == F.col("_first")).alias("first_of_class"))
+    return unpacked(joined, class_id="first.id", first_of_class=F.col("own") == F.col("first"))
 
 
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -214,6 +214,7 @@ def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_
     narrow = docs.select(id_col, text_col)
     classes = with_duplicate_class(narrow, similarity, id_col, text_col)
     kept = stored(classes.where("first_of_class").select(row_key(classes, id_col, text_col).alias("_key")).distinct(), "kept-texts")
-    again = Window.partitionBy("_key").orderBy(id_col)
-    keyed = docs.withColumn("_key", row_key(docs, id_col, text_col)).join(kept, "_key", "left_semi")
-    return keyed.withColumn("_repeat", F.row_number().over(again)).where("_repeat = 1").select(*docs.columns)
+    keyed = packed(docs, row_key(docs, id_col, text_col).alias("_key")).join(kept, "_key", "left_semi")
+    # A row that repeats id and text is a copy too.
+    repeat = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64("row")))
+    return unpacked(keyed.withColumn("repeat", repeat).where("repeat = 1"))

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.common import SPACES, words
+from touchline.llm.common import SPACES, packed, unpacked, words
 
 #: Rules are written to call at most one good text in a thousand bad. Holding the estimates to
 #: that keeps a kind of bad text that only one rule sees from being taken for good text.
@@ -37,9 +37,9 @@ def with_signals(df: DataFrame, text_col: str = "text") -> DataFrame:
     ``n_repeat_words`` counts the words inside windows of three words that occur
     more than once in the text; ``n_dup_lines`` the lines equal to an earlier one.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
+    text = F.coalesce("text", F.lit(""))
     has_word = r"[^\x20\x09-\x0D]"
-    out = df.withColumn("_words", words(text)).withColumn("_text_lines", F.filter(F.split(text, "\n", -1), lambda x: x.rlike(has_word)))
+    out = packed(df, F.col(text_col).alias("text")).withColumn("_words", words(text)).withColumn("_text_lines", F.filter(F.split(text, "\n", -1), lambda x: x.rlike(has_word)))
     n = F.size("_words")
     triples = F.arrays_zip("_words", F.slice("_words", 2, n), F.slice("_words", 3, n))
     out = out.withColumn("_triples", F.transform(F.slice(triples, 1, F.greatest(n - 2, F.lit(0))), lambda t: F.xxhash64(t)))
@@ -52,18 +52,18 @@ def with_signals(df: DataFrame, text_col: str = "text") -> DataFrame:
     covered = F.zip_with("_starts", F.slice("_starts", 2, F.size("_starts")), lambda a, b: F.coalesce(F.least(b - a, F.lit(3)), F.lit(3)))
     plain = F.translate(text, SPACES, "")
     letters = F.regexp_replace(plain, r"[^\p{Lu}]+", "")
-    return out.select(
-        *df.columns,
-        F.size("_words").cast("long").alias("n_words"),
-        F.length(plain).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-        (F.size("_text_lines") - F.size(F.array_distinct("_text_lines"))).cast("long").alias("n_dup_lines"),
-        F.coalesce(F.aggregate(covered, F.lit(0), lambda total, x: total + x), F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.size("_text_lines").alias("_lines"),
-        F.length(letters).alias("_capitals"),
-        F.size(F.array_distinct("_words")).alias("_distinct"),
-        (F.length(text) - F.length(F.translate(text, "!?", ""))).alias("_marks"),
-        F.size(F.filter("_text_lines", lambda x: x.rlike(r"[.!?:;\"'»”)\]…。]\s*$"))).alias("_closed"),
+    return unpacked(
+        out,
+        n_words=F.size("_words").cast("long"),
+        word_chars=F.length(plain).cast("long"),
+        n_symbols=(F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
+        n_dup_lines=(F.size("_text_lines") - F.size(F.array_distinct("_text_lines"))).cast("long"),
+        n_repeat_words=F.coalesce(F.aggregate(covered, F.lit(0), lambda total, x: total + x), F.lit(0)).cast("long"),
+        _lines=F.size("_text_lines"),
+        _capitals=F.length(letters),
+        _distinct=F.size(F.array_distinct("_words")),
+        _marks=(F.length(text) - F.length(F.translate(text, "!?", ""))),
+        _closed=F.size(F.filter("_text_lines", lambda x: x.rlike(r"[.!?:;\"'»”)\]…。]\s*$"))),
     )
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.llm.common import stored
+from touchline.llm.common import packed, stored, unpacked
 
 _MARKS = r"^(?:[ \t]?>)+"
 _ATTRIBUTION = r"^[ \t]*On .* wrote:[ \t]*$"
@@ -87,7 +87,9 @@ def with_threads(messages: DataFrame) -> DataFrame:
     """
     links = stored(answered(messages.select("conv_id", "turn", "text")), "message-links")
     placed = links.join(_roots(links), ["conv_id", "turn"])
-    joined = messages.join(placed, ["conv_id", "turn"], "left")
-    own = {"text": unquoted(F.col("text")), "thread": F.coalesce("root", "turn"), "depth": F.coalesce("depth", F.lit(0).cast("long")), "n_linked": F.coalesce("n_linked", F.lit(0).cast("long"))}
-    added = [F.col("parent").alias("parent_turn"), "thread", "depth", "n_linked"]
-    return joined.withColumns(own).select(*messages.columns, *added).orderBy("conv_id", "thread", "turn")
+    joined = packed(messages, "conv_id", "turn", "text").join(placed, ["conv_id", "turn"], "left")
+    none = F.lit(0).cast("long")
+    threaded = unpacked(
+        joined, text=unquoted(F.col("text")), parent_turn="parent", thread=F.coalesce("root", "turn"), depth=F.coalesce("depth", none), n_linked=F.coalesce("n_linked", none)
+    )
+    return threaded.orderBy("conv_id", "thread", "turn")

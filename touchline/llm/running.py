@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.llm.common import packed, unpacked
+
 SLOTS = 4096
 
 
@@ -23,12 +25,13 @@ def with_position(df: DataFrame, group: Sequence[str], order: Column, size: Colu
     each other in any order, so they should belong to equal rows. Groups match
     null with null.
     """
-    group = list(group)
-    slotted = df.withColumn("_order", order).withColumn("_size", size.cast("long")).withColumn("_slot", F.pmod(F.shiftright("_order", 16), F.lit(SLOTS)))
-    by_slot = slotted.groupBy(*group, "_slot").agg(F.sum("_size").alias("_sum"))
-    earlier = Window.partitionBy(*group).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = by_slot.select(*[F.col(c).alias(f"_of_{c}") for c in group], F.col("_slot").alias("_of_slot"), F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
-    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group] + [F.col("_slot") == F.col("_of_slot")]
-    within = Window.partitionBy(*group, "_slot").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
-    placed = slotted.withColumn("_within", F.coalesce(F.sum("_size").over(within), F.lit(0))).join(starts, same, "left")
-    return placed.select(*df.columns, (F.col("_start") + F.col("_within")).alias(into))
+    own = [f"group{i}" for i in range(len(group))]
+    slotted = packed(df, *[F.col(c).alias(name) for c, name in zip(group, own)], order.alias("order"), size.cast("long").alias("size"))
+    slotted = slotted.withColumn("slot", F.pmod(F.shiftright("order", 16), F.lit(SLOTS)))
+    by_slot = slotted.groupBy(*own, "slot").agg(F.sum("size").alias("sum"))
+    earlier = Window.partitionBy(*own).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    starts = by_slot.select(*[F.col(c).alias(f"of_{c}") for c in (*own, "slot")], F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("start"))
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in own] + [F.col("slot") == F.col("of_slot")]
+    within = Window.partitionBy(*own, "slot").orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
+    placed = slotted.withColumn("within", F.coalesce(F.sum("size").over(within), F.lit(0))).join(starts, same, "left")
+    return unpacked(placed, **{into: F.col("start") + F.col("within")})
