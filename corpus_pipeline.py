@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm import decontaminate, hilbert, quality
-from touchline.llm.common import row_key, stored
+from touchline.llm.common import packed, row_key, stored, unpacked
 from touchline.llm.jobs import mixed
 from touchline.llm.near_duplicates import without_near_duplicates
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the weighted vote of the quality rules calls good."""
-    signals = quality.with_signals(docs)
-    return quality.with_verdict(signals, quality.fit(signals)).where("good").select(*docs.columns)
+    signals = quality.with_signals(packed(docs, "text"))
+    return unpacked(quality.with_verdict(signals, quality.fit(signals)).where("good"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Documents without a passage of the benchmark."""
     hits = decontaminate.phrase_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
     found = stored(hits.select(F.col("key").alias("_key")).distinct(), "contaminated")
-    return docs.withColumn("_key", row_key(docs)).join(found, "_key", "left_anti").select(*docs.columns)
+    return unpacked(packed(docs, row_key(docs).alias("_key")).join(found, "_key", "left_anti"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,15 +45,16 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     chance = F.pmod(F.xxhash64(F.lit(11), "_key"), F.lit(1_000_000)) / 1_000_000
     times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + chance)).otherwise(0)
     dealt = stored(mixed(docs).select("_key", times.cast("int").alias("_times")).distinct().where("_times > 0"), "mix")
-    joined = docs.withColumn("_key", row_key(docs)).join(dealt, "_key")
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*docs.columns)
+    joined = packed(docs, row_key(docs).alias("_key")).join(dealt, "_key")
+    return unpacked(joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))))
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their shard and their place in it, along a curve through source, language and size."""
     size = F.octet_length(F.coalesce("text", F.lit("")))
-    placed = hilbert.with_curve_place(docs.withColumn("_size", size), ["source", "lang"], ["_size"])
-    return hilbert.with_shards(placed, row_key(placed)).drop("_size")
+    held = packed(docs, "source", "lang", size.alias("size"), row_key(docs).alias("key"))
+    sharded = hilbert.with_shards(hilbert.with_curve_place(held, ["source", "lang"], ["size"]), F.col("key"))
+    return unpacked(sharded, curve_place="curve_place", shard="shard", slot="slot")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
