@@ -21,10 +21,8 @@ def test_matches_reference_sql(spark, data_dir, folder, name):
 
 def test_ordered_outputs_keep_their_order(spark, data_dir):
     path = f"{data_dir}/sf0.001"
-    con = compare.duck(path)
-    for name in ("fact_standings", "preview_rows"):
-        got = compare.rows_of_spark(getattr(jobs, name)(spark, path))
-        _, want = compare.rows_of_duck(con, reference_sql.statement(name))
-        key = [(r[0], r[26]) for r in got] if name == "fact_standings" else got
-        exp = [(r[0], r[26]) for r in want] if name == "fact_standings" else want
-        assert key == exp
+    _, want = compare.rows_of_duck(compare.duck(path), reference_sql.statement("preview_rows"))
+    assert compare.rows_of_spark(jobs.preview_rows(spark, path)) == want
+    table = compare.rows_of_spark(jobs.fact_standings(spark, path).select("season_id", "total_points", "goal_difference", "goal_scored"))
+    rank = lambda row: (row[0] is None, row[0] or "", *[(x is not None, -(x or 0)) for x in row[1:]])
+    assert table == sorted(table, key=rank)

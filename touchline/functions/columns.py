@@ -38,6 +38,16 @@ def round_int_sql(col: str) -> str:
     return f"cast(bround({col}, 0) as int)"
 
 
+# Whole dates, and dates with a time of day; casts alone also accept a bare year.
+DATE_FORM = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+KICKOFF_FORM = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
+
+
+def strict_cast_sql(col: str, form: str, kind: str) -> str:
+    """Cast text to a date or timestamp; text of another form raises under ANSI like any invalid value."""
+    return f"cast(if({col} rlike '{form}', {col}, concat('not complete: ', {col})) as {kind})"
+
+
 def _literal_text(value: str | datetime) -> str:
     if isinstance(value, datetime):
         return value.strftime("%Y-%m-%d %H:%M:%S.%f")

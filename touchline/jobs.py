@@ -172,6 +172,16 @@ def standings_incremental(spark: SparkSession, source_dir: str, since: str = "20
     return incremental.standings_incremental(spark, _read(spark, source_dir, "raw_matches"), path, since)
 
 
+def home_advantage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of points won at home per season."""
+    return standings.home_advantage(_outcomes(spark, source_dir))
+
+
+def longest_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Longest winning, unbeaten, winless and losing run per team and season."""
+    return standings.longest_runs(_outcomes(spark, source_dir))
+
+
 def team_form(spark: SparkSession, source_dir: str) -> DataFrame:
     """Last five results per team and season as a form string."""
     return match_reports.team_form(_outcomes(spark, source_dir))
@@ -512,6 +522,17 @@ def ingest_run(spark: SparkSession, source_dir: str, loaded_at: str = DEFAULT_LO
     return pipeline.ingest_run(spark, _read(spark, source_dir, "landed_responses"), layers["raw"], layers["quarantine"], loaded_at)
 
 
+def ingest_pipeline(
+    spark: SparkSession, source_dir: str, competition_id: int = 8, season_start: int = 2025, season_end: int = 2025,
+    matchweeks: int = 38, loaded_at: str = DEFAULT_LOADED_AT,
+) -> DataFrame:
+    """Ingest run over one competition, season range and matchweeks; rows per table."""
+    layers = pipeline.create_layers(spark, run_dir(spark, "ingest"))
+    pipeline.seed_raw(spark, layers["raw"], _raws(spark, source_dir))
+    scoped = L.run_scope(_read(spark, source_dir, "landed_responses"), competition_id, season_start, season_end, matchweeks)
+    return pipeline.ingest_run(spark, scoped, layers["raw"], layers["quarantine"], loaded_at)
+
+
 def elt_refresh(
     spark: SparkSession, source_dir: str, loaded_at: str = DEFAULT_LOADED_AT, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:

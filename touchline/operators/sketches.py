@@ -29,28 +29,11 @@ def approx_quantiles(df: DataFrame, group: Sequence[str], column: str, quantiles
     )
 
 
-def heavy_hitters(df: DataFrame, keys: Sequence[str], share: float, sample_rows: int = 200_000, seed: int = 17) -> DataFrame:
+def heavy_hitters(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame:
     """Keys holding more than ``share`` of all rows, with their row counts.
 
-    Two passes, neither of which shuffles every key:
-
-    1. A uniform sample of about ``sample_rows`` rows is counted per key;
-       keys reaching half the share in the sample are candidates. At most
-       ``2 / share`` keys can qualify, so the candidate set has a proven size
-       bound and is broadcast. A key above the share is missed only with
-       probability below exp(-sample_rows * share / 8).
-    2. Rows of candidate keys are counted exactly and kept when above the
-       share, so the reported counts are exact.
+    Every key is counted. Counts are combined before the shuffle, so a hot key
+    crosses it as one row per task.
     """
-    n = df.count()
-    if n == 0:
-        return df.select(*keys).limit(0).withColumn("rows_approx", F.lit(0).cast("bigint"))
-    fraction = min(1.0, sample_rows / n)
-    expected = fraction * n
-    sampled = df.sample(withReplacement=False, fraction=fraction, seed=seed).groupBy(*keys).count()
-    candidates = sampled.where(F.col("count") >= F.lit(share / 2 * expected)).select(
-        *[F.col(k).alias(f"_c_{k}") for k in keys]
-    )
-    rows = df.join(F.broadcast(candidates), [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys], "left_semi")
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows_approx"))
-    return counts.where(F.col("rows_approx") > F.lit(share * n))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows_approx"))
+    return counts.where(F.col("rows_approx") > F.lit(share * df.count()))

@@ -21,32 +21,29 @@ LABELS = ["H", "D", "A"]
 FEATURES = ["home_games", "home_ppg", "home_gdpg", "away_games", "away_ppg", "away_gdpg"]
 
 
-def _form_before(outcomes: DataFrame) -> DataFrame:
-    """Per (season, match, team): the team's running figures before the match."""
-    rows = team_side_rows(outcomes).withColumn(
-        "gd", F.coalesce(F.col("goals_for"), F.lit(0)) - F.coalesce(F.col("goals_against"), F.lit(0))
+def _form_before(outcomes: DataFrame, upcoming: DataFrame | None = None) -> DataFrame:
+    """Per (season, match, team): the team's running figures before the match.
+
+    Matches still to come take their place in the order but add nothing.
+    """
+    rows = team_side_rows(outcomes).select(
+        "season_id", "match_id", "team_id", "kickoff_at", "points",
+        (F.coalesce("goals_for", F.lit(0)) - F.coalesce("goals_against", F.lit(0))).alias("gd"),
     )
+    if upcoming is not None:
+        sides = F.explode(F.array("home_team_id", "away_team_id")).alias("team_id")
+        rows = rows.unionByName(upcoming.select("season_id", "match_id", sides, "kickoff_at"), allowMissingColumns=True)
     earlier = (
         Window.partitionBy("season_id", "team_id")
         .orderBy(F.col("kickoff_at").asc_nulls_last(), F.col("match_id"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    games = F.count(F.lit(1)).over(earlier)
+    games = F.count("points").over(earlier)
     return rows.select(
         "season_id", "match_id", "team_id",
         games.alias("games"),
-        F.coalesce(F.sum("points").over(earlier) / games, F.lit(0.0)).alias("ppg"),
-        F.coalesce(F.sum("gd").over(earlier) / games, F.lit(0.0)).alias("gdpg"),
-    )
-
-
-def _season_form(outcomes: DataFrame) -> DataFrame:
-    """Per (season, team): figures over all its finished matches so far."""
-    rows = team_side_rows(outcomes).withColumn(
-        "gd", F.coalesce(F.col("goals_for"), F.lit(0)) - F.coalesce(F.col("goals_against"), F.lit(0))
-    )
-    return rows.groupBy("season_id", "team_id").agg(
-        F.count(F.lit(1)).alias("games"), F.avg("points").alias("ppg"), F.avg("gd").alias("gdpg")
+        F.coalesce(F.try_divide(F.sum("points").over(earlier), games), F.lit(0.0)).alias("ppg"),
+        F.coalesce(F.try_divide(F.sum("gd").over(earlier), games), F.lit(0.0)).alias("gdpg"),
     )
 
 
@@ -94,5 +91,5 @@ def predict_upcoming(stg: DataFrame, outcomes: DataFrame) -> DataFrame:
     upcoming = stg.where(~F.col("status").eqNullSafe("FullTime")).where(
         F.col("home_team_id").isNotNull() & F.col("away_team_id").isNotNull()
     ).select("season_id", "match_id", "kickoff_at", "home_team_id", "away_team_id")
-    frame = _attach(upcoming, _season_form(outcomes), ["season_id", "team_id"])
+    frame = _attach(upcoming, _form_before(outcomes, upcoming), ["season_id", "match_id", "team_id"])
     return score(assembler, model, frame)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.functions.columns import surrogate_key
+from touchline.functions.columns import DATE_FORM, KICKOFF_FORM, surrogate_key
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -103,10 +103,8 @@ def _violation(c: Column, target: str, dtype) -> tuple[Column, Column]:
         rounded = F.bround(c, 0)
         bad = F.isnan(c) | (c == float("inf")) | (c == float("-inf")) | (rounded < INT_MIN) | (rounded > INT_MAX)
         return c.isNotNull() & bad, _number_text(c)
-    if target == "date":
-        valid = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(c, "yyyy-MM-dd").isNotNull()
-        return c.isNotNull() & ~F.coalesce(valid, F.lit(False)), c
-    return c.isNotNull() & c.try_cast("timestamp_ntz").isNull(), c
+    form, kind = (DATE_FORM, "date") if target == "date" else (KICKOFF_FORM, "timestamp_ntz")
+    return c.isNotNull() & ~(c.rlike(form) & c.try_cast(kind).isNotNull()), c
 
 
 def cast_violations(tables: dict[str, DataFrame]) -> DataFrame:
@@ -119,11 +117,12 @@ def cast_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for source, df in tables.items():
         layout = next(name for name, s in schemas.RAW_SCHEMAS.items() if s.fieldNames() == df.columns)
         types = dict(df.dtypes)
+        checked = []
         for column, target in CAST_COLUMNS[layout].items():
             bad, text = _violation(F.col(column), target, types[column])
-            frames.append(
-                df.where(bad).select(F.lit(source).alias("source"), F.lit(column).alias("column_name"), text.alias("value"))
-            )
+            checked.append(F.struct(F.lit(column).alias("column_name"), text.alias("value"), bad.alias("bad")))
+        found = F.explode(F.filter(F.array(*checked), lambda v: v["bad"]))  # all columns in one pass
+        frames.append(df.select(found.alias("v")).select(F.lit(source).alias("source"), "v.column_name", "v.value"))
     return reduce(DataFrame.unionByName, frames).groupBy("source", "column_name", "value").agg(
         F.count(F.lit(1)).alias("rows")
     )

@@ -1,9 +1,8 @@
 """Elo strength ratings per season, applied match by match in kickoff order.
 
 Elo is sequential, but only within a set of teams that play each other. The
-season's match graph is split into connected components (in practice one per
-competition) by iterative min-label propagation, a handful of small joins,
-and each component's matches are replayed in one pandas task. No task ever
+season's match graph is split into connected components, in practice one per
+competition, and each component's matches are replayed in one pandas task. No task ever
 holds more than one competition-season.
 """
 
@@ -13,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.components import connected_components
 from touchline.session import shared_dir
 
 START, K = 1500.0, 20.0
@@ -20,26 +20,12 @@ START, K = 1500.0, 20.0
 RATING_SCHEMA = "season_id string, team_id string, rating double, matches bigint"
 
 
-def team_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
+def team_components(games: DataFrame) -> DataFrame:
     """(season_id, team_id, component): the smallest team id reachable from
     each team over the season's matches."""
-    pairs = edges.select("season_id", F.col("home_team_id").alias("a"), F.col("away_team_id").alias("b"))
-    links = pairs.unionByName(pairs.select("season_id", F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = links.select("season_id", F.col("a").alias("team_id")).distinct().withColumn("component", F.col("team_id"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        offered = links.join(labels.withColumnRenamed("team_id", "b"), ["season_id", "b"]).select(
-            "season_id", F.col("a").alias("team_id"), "component"
-        )
-        updated = labels.unionByName(offered).groupBy("season_id", "team_id").agg(F.min("component").alias("component"))
-        updated = updated.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("component", "before"), ["season_id", "team_id"]).where(
-            F.col("component") != F.col("before")
-        ).limit(1).count()
-        labels = updated
-        if changed == 0:
-            break
-    return labels
+    home, away = (F.struct("season_id", F.col(f"{side}_team_id").alias("team_id")) for side in ("home", "away"))
+    found = connected_components(games.select(home.alias("a"), away.alias("b")))
+    return found.select("node.season_id", "node.team_id", F.col("component.team_id").alias("component"))
 
 
 HISTORY_SCHEMA = "season_id string, team_id string, match_id string, matchweek int, step long, rating double"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
-from touchline.functions.columns import DEFAULT_AS_OF, as_of_timestamp, round_int_sql, surrogate_key_sql
+from touchline.functions.columns import DATE_FORM, DEFAULT_AS_OF, KICKOFF_FORM, as_of_timestamp, round_int_sql, strict_cast_sql, surrogate_key_sql
 from touchline.operators.dedup import (
     latest_row_per_key,
     latest_row_per_key_sql,
@@ -28,7 +28,7 @@ MATCHES_PROJECTION = [
     "match_id",
     "cast(season_id as string) AS season_id",
     "cast(matchweek as int) AS matchweek",
-    "cast(kickoff as timestamp_ntz) AS kickoff_at",
+    f"{strict_cast_sql('kickoff', KICKOFF_FORM, 'timestamp_ntz')} AS kickoff_at",
     "status",
     "result_type",
     "ground",
@@ -70,8 +70,8 @@ SQUAD_PROJECTION = [
     "last_name",
     "position",
     f"{round_int_sql('shirt_num')} AS shirt_num",
-    "cast(birth_date as date) AS birth_date",
-    "cast(joined_club as date) AS joined_club",
+    f"{strict_cast_sql('birth_date', DATE_FORM, 'date')} AS birth_date",
+    f"{strict_cast_sql('joined_club', DATE_FORM, 'date')} AS joined_club",
     "nationality",
     "cast(height_cm as double) AS height_cm",
     "cast(weight_kg as double) AS weight_kg",

@@ -112,7 +112,9 @@ def standings_from_outcomes(outcomes: DataFrame, fill_missing_side: bool = False
         "season_id", "team_id", "team_name", "games", "win", "draw", "lose", "points",
         "goals_for", "goals_against", "loaded_at", "created_at",
     )
-    grouped = _side_records(outcomes).groupBy("season_id", "team_id").agg(
+    # Records without a team id pair with nothing; each gets a group of its own.
+    apart = F.when(F.col("team_id").isNull(), F.xxhash64("side", "team_name")).alias("_apart")
+    grouped = _side_records(outcomes).groupBy("season_id", "team_id", apart).agg(
         F.collect_list(F.when(F.col("side") == "home", record)).alias("homes"),
         F.collect_list(F.when(F.col("side") == "away", record)).alias("aways"),
     )
@@ -183,32 +185,74 @@ def standings_as_of(raw_matches: DataFrame, as_at: str | datetime, as_of: str |
 
 
 def standings_positions(standings: DataFrame) -> DataFrame:
-    """League position per season: 1..k without gaps or ties."""
-    window = Window.partitionBy("season_id").orderBy(
-        F.col("total_points").desc_nulls_first(),
+    """League position per season: 1..k without gaps or ties.
+
+    Teams are numbered among those with equal points, after all teams with more
+    points, so that no task has to order a whole season.
+    """
+    teams = standings.where(F.col("season_id").isNotNull() & F.col("team_id").isNotNull()).select(
+        "season_id", "team_id", "team_name", "total_points", "goal_difference", "goal_scored"
+    )
+    above = Window.partitionBy("_season").orderBy(F.col("_points").desc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = teams.groupBy(F.col("season_id").alias("_season"), F.col("total_points").alias("_points")).count()
+    ahead = ahead.select("_season", "_points", F.coalesce(F.sum("count").over(above), F.lit(0)).alias("_ahead"))
+    equal = Window.partitionBy("season_id", "total_points").orderBy(
         F.col("goal_difference").desc_nulls_first(),
         F.col("goal_scored").desc_nulls_first(),
         F.col("team_id").asc_nulls_first(),
         F.col("team_name").asc_nulls_first(),
     )
-    return standings.where(F.col("season_id").isNotNull() & F.col("team_id").isNotNull()).select(
+    numbered = teams.withColumn("_place", F.row_number().over(equal))
+    placed = numbered.join(ahead, (F.col("season_id") == F.col("_season")) & F.col("total_points").eqNullSafe(F.col("_points")))
+    return placed.select(
         "season_id",
-        F.row_number().over(window).alias("position"),
+        (F.col("_ahead") + F.col("_place")).cast("int").alias("position"),
         "team_id", "team_name", "total_points", "goal_difference", "goal_scored",
     )
 
 
 def standings_movement(from_positions: DataFrame, to_positions: DataFrame) -> DataFrame:
-    """Change of position per (season, team id, name) between two moments."""
+    """Change of position per (season, team id, name) between two moments.
+
+    A team with several away spellings has several table rows; its best position counts.
+    """
     keys = ["season_id", "team_id", "team_name"]
-    f = from_positions.select(*[F.col(k).alias(f"f_{k}") for k in keys], F.col("position").alias("from_position"))
-    t = to_positions.select(*[F.col(k).alias(f"t_{k}") for k in keys], F.col("position").alias("to_position"))
-    # A team name may be NULL; NULL names still identify the same row at both moments.
-    joined = f.join(t, [F.col(f"f_{k}").eqNullSafe(F.col(f"t_{k}")) for k in keys], "full_outer")
-    return joined.select(
-        *[F.coalesce(F.col(f"f_{k}"), F.col(f"t_{k}")).alias(k) for k in keys],
-        "from_position", "to_position", (F.col("from_position") - F.col("to_position")).alias("moved"),
+    f = from_positions.groupBy(*keys).agg(F.min("position").alias("from_position"))
+    t = to_positions.groupBy(*keys).agg(F.min("position").alias("to_position"))
+    moments = f.unionByName(t, allowMissingColumns=True)
+    both = moments.groupBy(*keys).agg(F.max("from_position").alias("from_position"), F.max("to_position").alias("to_position"))
+    return both.withColumn("moved", F.col("from_position") - F.col("to_position"))
+
+
+def home_advantage(outcomes: DataFrame) -> DataFrame:
+    """Share of all points that home sides won, per season."""
+    totals = outcomes.groupBy("season_id").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.sum("home_team_points").cast("bigint").alias("home_points"),
+        F.sum("away_team_points").cast("bigint").alias("away_points"),
+    )
+    return totals.withColumn("home_share", F.col("home_points") / (F.col("home_points") + F.col("away_points")))
+
+
+RUNS = {"winning": ("W",), "unbeaten": ("W", "D"), "winless": ("D", "L"), "losing": ("L",)}
+
+
+def longest_runs(outcomes: DataFrame) -> DataFrame:
+    """Each team's longest run of every kind per season, with its first and last match.
+
+    Within a kind, the matches that break runs are counted up to each match; the
+    matches between two breaks share that number and form one run.
+    """
+    played = team_side_rows(outcomes.where(~F.coalesce(F.col("home_team_id") == F.col("away_team_id"), F.lit(False))))
+    kinds = F.explode(F.array(*[F.struct(F.lit(run).alias("run"), F.col("result").isin(*kept).alias("kept")) for run, kept in RUNS.items()]))
+    rows = played.select("season_id", "team_id", "match_id", "kickoff_at", kinds.alias("k")).select("*", "k.run", "k.kept")
+    order = Window.partitionBy("season_id", "team_id", "run").orderBy(F.col("kickoff_at").asc_nulls_last(), F.col("match_id").asc_nulls_last())
+    rows = rows.withColumn("place", F.row_number().over(order)).withColumn("breaks", F.sum(F.when(F.col("kept"), 0).otherwise(1)).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = rows.where("kept").groupBy("season_id", "team_id", "run", "breaks").agg(
+        F.count(F.lit(1)).alias("length"), F.min_by("match_id", "place").alias("first_match_id"), F.max_by("match_id", "place").alias("last_match_id")
     )
+    best = F.max(F.struct("length", (-F.col("breaks")).alias("earliest"), "first_match_id", "last_match_id")).alias("best")
+    return runs.groupBy("season_id", "team_id", "run").agg(best).select("season_id", "team_id", "run", "best.length", "best.first_match_id", "best.last_match_id")
 
 
 def team_side_rows(outcomes: DataFrame) -> DataFrame:

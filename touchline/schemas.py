@@ -1,15 +1,8 @@
-"""Declared schemas of landed responses, payload bodies and raw tables.
-
-Nothing is inferred: every layer reads with a fixed schema. Ids and the loan
-flag are read from JSON as text, since a string field accepts JSON numbers and
-booleans, and are normalised afterwards.
-"""
+"""Declared schemas of landed responses and raw tables; no layer infers its schema."""
 
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
     DoubleType,
     IntegerType,
     LongType,
@@ -38,52 +31,6 @@ LANDED_RESPONSES = _struct(
     ("fetched_at", TS),
 )
 
-STADIUM = _struct(("name", S), ("city", S), ("capacity", D), ("country", S))
-TEAMS_BODY = _struct(
-    ("data", ArrayType(_struct(("id", S), ("name", S), ("shortName", S), ("abbr", S), ("stadium", STADIUM)))),
-)
-
-SQUAD_BODY = _struct(
-    ("team", _struct(("name", S))),
-    (
-        "players",
-        ArrayType(
-            _struct(
-                ("id", S),
-                ("name", _struct(("display", S), ("first", S), ("last", S))),
-                ("position", S),
-                ("shirtNum", D),
-                ("dates", _struct(("birth", S), ("joinedClub", S))),
-                ("country", _struct(("country", S))),
-                ("height", D),
-                ("weight", D),
-                ("preferredFoot", S),
-                ("loan", S),
-            )
-        ),
-    ),
-)
-
-SIDE = _struct(("id", S), ("name", S), ("abbr", S), ("halfTimeScore", D), ("score", D), ("redCards", D))
-MATCHES_BODY = _struct(
-    (
-        "data",
-        ArrayType(
-            _struct(
-                ("matchId", S),
-                ("matchWeek", L),
-                ("kickoff", S),
-                ("period", S),
-                ("resultType", S),
-                ("ground", S),
-                ("attendance", D),
-                ("homeTeam", SIDE),
-                ("awayTeam", SIDE),
-            )
-        ),
-    ),
-)
-
 RAW_TEAMS = _struct(
     ("team_id", S),
     ("season_id", L),
@@ -144,13 +91,3 @@ RAW_MATCHES = _struct(
 RAW_SCHEMAS = {"raw_teams": RAW_TEAMS, "raw_players": RAW_PLAYERS, "raw_matches": RAW_MATCHES}
 
 QUARANTINE = _struct(("response_id", L), ("feed", S), ("http_status", I), ("reason", S))
-
-KEY_CHECK = StructType(
-    [
-        StructField("model", S),
-        StructField("column_name", S),
-        StructField("check_name", S),
-        StructField("failures", L),
-        StructField("passed", BooleanType()),
-    ]
-)

@@ -28,6 +28,7 @@ from touchline.functions.columns import DEFAULT_LOADED_AT, run_stamp
 CORRUPT = "_corrupt"
 ENVELOPE_SCHEMA = f"struct<data:string, team:string, players:string, {CORRUPT}:string>"
 PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 TEAM_ELEMENT = "struct<id:string, name:string, shortName:string, abbr:string, stadium:struct<name:string, city:string, capacity:string, country:string>>"
 PLAYER_ELEMENT = (
@@ -40,15 +41,20 @@ MATCH_ELEMENT = (
     "struct<matchId:string, matchWeek:string, kickoff:string, period:string, resultType:string, ground:string, "
     f"attendance:string, homeTeam:{SIDE}, awayTeam:{SIDE}>"
 )
+# Read as numbers, ids that are JSON texts are null, which tells the two apart.
+NUMERIC_IDS = "struct<id:double, matchId:double, homeTeam:struct<id:double>, awayTeam:struct<id:double>>"
 
 
 def parse_envelope(landed: DataFrame) -> DataFrame:
     """Add ``envelope`` (the parsed top level) and ``reason`` (NULL when usable,
     else 'http_status' or 'unparseable')."""
     env = F.from_json(F.col("body"), ENVELOPE_SCHEMA, PARSE_OPTIONS)
+    # Within an array, a body with anything after its object gives more elements or none.
+    parts = F.from_json(F.concat(F.lit("["), "body", F.lit(',"end"]')), "array<string>", STRICT_OPTIONS)
+    one_object = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == "end") & F.get(parts, F.lit(0)).startswith("{")
     reason = (
         F.when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("http_status"))
-        .when(F.col("envelope").isNull() | F.col(f"envelope.{CORRUPT}").isNotNull(), F.lit("unparseable"))
+        .when(F.col("envelope").isNull() | F.col(f"envelope.{CORRUPT}").isNotNull() | ~F.coalesce(one_object, F.lit(False)), F.lit("unparseable"))
     )
     return landed.withColumn("envelope", env).withColumn("reason", reason)
 
@@ -64,9 +70,10 @@ def usable(landed: DataFrame, feed: str | None = None) -> DataFrame:
     return parsed.where(F.col("feed") == feed) if feed else parsed
 
 
-def id_text(c: Column) -> Column:
-    """An id read as text; a JSON number such as 3.0 gives its integer digits."""
-    return F.when(c.rlike(r"^-?[0-9]+\.0*$"), F.regexp_extract(c, r"^(-?[0-9]+)", 1)).otherwise(c)
+def id_text(path: str) -> Column:
+    """The id at ``path`` of an element: text as it stands, a JSON number as its integer digits."""
+    text = F.col(f"e.{path}")
+    return F.when(F.col(f"numbers.{path}").isNotNull(), F.coalesce(text.try_cast("decimal(38,0)").cast("string"), text)).otherwise(text)
 
 
 def as_double(c: Column) -> Column:
@@ -90,14 +97,14 @@ def _elements(payloads: DataFrame, field: str, element_schema: str) -> DataFrame
     exploded = payloads.select("*", F.explode(items).alias("_item"))
     return exploded.where(F.ltrim(F.col("_item")).startswith("{")).withColumn(
         "e", F.from_json(F.col("_item"), element_schema)
-    )
+    ).withColumn("numbers", F.from_json(F.col("_item"), NUMERIC_IDS))
 
 
 def flatten_teams(landed: DataFrame, loaded_at: str | datetime | None = DEFAULT_LOADED_AT) -> DataFrame:
     """One raw team row per team listed in a usable teams payload."""
     rows = _elements(usable(landed, "teams"), "data", TEAM_ELEMENT)
     out = rows.select(
-        id_text(F.col("e.id")).alias("team_id"),
+        id_text("id").alias("team_id"),
         F.col("season_id").cast("bigint").alias("season_id"),
         F.col("e.name").alias("team_name"),
         F.col("e.shortName").alias("short_name"),
@@ -120,7 +127,7 @@ def flatten_squads(landed: DataFrame, loaded_at: str | datetime = DEFAULT_LOADED
         F.col("team_id"),
         F.col("season_id").cast("bigint").alias("season_id"),
         F.col("_team.name").alias("team_name"),
-        id_text(F.col("e.id")).alias("player_id"),
+        id_text("id").alias("player_id"),
         F.col("e.name.display").alias("display_name"),
         F.col("e.name.first").alias("first_name"),
         F.col("e.name.last").alias("last_name"),
@@ -141,7 +148,7 @@ def _side(prefix: str, side: str, finished: Column) -> list[Column]:
     s = f"e.{side}"
     return [
         F.col(f"{s}.name").alias(f"{prefix}_team"),
-        id_text(F.col(f"{s}.id")).alias(f"{prefix}_team_id"),
+        id_text(f"{side}.id").alias(f"{prefix}_team_id"),
         F.col(f"{s}.abbr").alias(f"{prefix}_abbr"),
         as_double(F.col(f"{s}.halfTimeScore")).alias(f"{prefix}_score_ht"),
         F.when(finished, as_double(F.col(f"{s}.score"))).alias(f"{prefix}_score"),
@@ -156,7 +163,7 @@ def flatten_matches(landed: DataFrame, loaded_at: str | datetime | Column = DEFA
     finished = F.coalesce(F.col("e.period") == "FullTime", F.lit(False))
     stamp = loaded_at if isinstance(loaded_at, Column) else run_stamp(loaded_at)
     return rows.select(
-        id_text(F.col("e.matchId")).alias("match_id"),
+        id_text("matchId").alias("match_id"),
         F.col("season_id").cast("bigint").alias("season_id"),
         as_long(F.col("e.matchWeek")).alias("matchweek"),
         F.col("e.kickoff").alias("kickoff"),
@@ -204,6 +211,15 @@ def extract_scope(
     )
 
 
+def run_scope(landed: DataFrame, competition_id: int, season_start: int, season_end: int, matchweeks: int) -> DataFrame:
+    """All feeds' responses of one competition and season range; those of matches for matchweeks 1..n."""
+    return landed.where(
+        (F.col("competition_id") == competition_id)
+        & F.col("season_id").between(season_start, season_end)
+        & ((F.col("feed") != "matches") | F.col("matchweek").between(1, matchweeks))
+    )
+
+
 def season_range_teams(
     landed: DataFrame, competition_id: int = 8, season_start: int = 2021, season_end: int = 2025
 ) -> DataFrame:

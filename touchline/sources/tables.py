@@ -42,7 +42,8 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 def load_table(df: DataFrame, name: str, mode: str = "append", partition_by: list[str] | None = None) -> int:
     """Write ``df`` to the catalog table ``name``.
 
-    ``append`` adds rows matched by column name (created when absent),
+    ``append`` adds rows matched by column name (created when absent; a column
+    that the table lacks raises),
     ``replace`` leaves only this write, ``fail`` raises if the table exists.
     ``partition_by`` lays out a table that this write creates (appends keep
     the existing layout). Returns the number of rows written, observed
@@ -58,6 +59,9 @@ def load_table(df: DataFrame, name: str, mode: str = "append", partition_by: lis
     counted = df.observe(observed, F.count(F.lit(1)).alias("rows"))
     if mode == "append" and table_exists(spark, name):
         existing = spark.catalog.listColumns(name)
+        unknown = set(df.columns) - {c.name for c in existing}
+        if unknown:
+            raise ValueError(f"{name} has no columns {sorted(unknown)}")
         writer = counted.select(*[c.name for c in existing]).write.partitionBy(*[c.name for c in existing if c.isPartition])
     else:
         writer = counted.write.partitionBy(*partition_by) if partition_by else counted.write
