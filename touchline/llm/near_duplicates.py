@@ -92,7 +92,7 @@ def inverse_frequencies(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     counted = docs.select(text_col).mapInArrow(_count_batches, schema)
     groups = math.isqrt(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     added = counted.repartition(max(1, groups)).mapInArrow(_add_batches, schema)
-    row = added.coalesce(1).mapInArrow(_add_batches, schema).first()
+    row = added.repartition(1).mapInArrow(_add_batches, schema).first()
     counts = np.frombuffer(row["counts"], dtype=np.int64)
     return np.log1p(max(row["texts"], 1) / np.maximum(counts, 1)).astype(np.float32)
 
@@ -187,8 +187,9 @@ def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY, id_col
     texts = signed.groupBy("copy").agg(F.min(F.struct("key", "bands")).alias("first")).select("copy", F.col("first.key").alias("text"), F.col("first.bands").alias("bands"))
     texts = stored(texts, "distinct-texts")
     pairs = stored(_candidates(texts), "candidates")
+    # The candidates grow with the corpus, so texts and pairs meet in a shuffle at every size and are never broadcast.
     asked = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    bodies = stored(keyed.join(asked, "key", "left_semi").dropDuplicates(["key"]), "candidate-texts")
+    bodies = stored(keyed.join(asked.hint("merge"), "key", "left_semi").dropDuplicates(["key"]), "candidate-texts").hint("merge")
     met = pairs.join(bodies.select(F.col("key").alias("a"), F.col("body").alias("body_a")), "a").join(bodies.select(F.col("key").alias("b"), F.col("body").alias("body_b")), "b")
     compared = met.select("a", "b", "body_a", "body_b").mapInArrow(partial(_similarities, idf), "a long, b long, similarity double")
     links = stored(compared.where(F.col("similarity") >= similarity), "links")
