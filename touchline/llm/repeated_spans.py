@@ -140,9 +140,10 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     keyed = docs.select(row_key(docs, id_col, text_col).alias("key"), F.col(text_col).alias("body"))
     paths = keyed.mapInArrow(_path_batches, PATHS)
-    seeds = paths.groupBy("seed").count().where("count > 1").select("seed")
+    # Counts are stored before they are joined, so that Spark can split a join whose one seed or path holds many rows.
+    seeds = stored(paths.groupBy("seed").count().where("count > 1").select("seed"), "repeated-seeds")
     shared = stored(paths.join(seeds, "seed"), "shared-paths")
-    whole = shared.groupBy("path").count().where("count > 1").select("path", F.lit(True).alias("whole"))
+    whole = stored(shared.groupBy("path").count().where("count > 1").select("path", F.lit(True).alias("whole")), "repeated-paths")
     packed = F.shiftleft(F.col("first").cast("long"), 32).bitwiseOR(F.col("last").cast("long"))
     known = shared.join(whole, "path", "left").select("key", "seed", "path", packed.alias("range"), F.coalesce("whole", F.lit(False)).alias("whole"))
     known = stored(known, "known-paths")
@@ -151,7 +152,7 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     beside = known.where("whole").join(branching.select("seed").distinct(), "seed", "left_semi").groupBy("path").agg(F.min(F.struct("key", "range")).alias("one"))
     compared = branching.select("key", "range").union(beside.select("one.key", "one.range")).groupBy("key").agg(F.collect_set("range").alias("ranges"))
     windows = stored(keyed.join(compared, "key").mapInArrow(_branch_batches, "key long, window long, place int"), "branching-windows")
-    twice = windows.groupBy("window").count().where("count > 1").select("window")
+    twice = stored(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
     place = F.col("place").cast("long")
     single = windows.join(twice, "window", "left_semi").select("key", F.shiftleft(place, 32).bitwiseOR(place).alias("range"))
     return known.where("whole").select("key", "range").union(single).groupBy("key").agg(F.collect_set("range").alias("ranges"))
