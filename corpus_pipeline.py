@@ -20,7 +20,8 @@ from touchline.llm.near_duplicates import without_near_duplicates
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the weighted vote of the quality rules calls good."""
-    signals = quality.with_signals(packed(docs, "text"))
+    # Stored, because every rule would otherwise compute the signals it reads anew.
+    signals = stored(quality.with_signals(packed(docs, "text")).drop("text"), "quality-signals")
     return unpacked(quality.with_verdict(signals, quality.fit(signals)).where("good"))
 
 
