@@ -205,7 +205,8 @@ def with_duplicate_class(docs: DataFrame, similarity: float = SIMILARITY, id_col
     # Rows without words stand alone, under their own keys.
     labelled = packed(docs, F.col(id_col).alias("id"), row_key(docs, id_col, text_col).alias("_key")).join(member, "_key", "left").withColumn("_class", F.coalesce("_class", "_key"))
     labelled = labelled.withColumn("own", F.struct("id", "_key"))
-    firsts = labelled.groupBy(F.col("_class").alias("_of")).agg(F.min("own").alias("first"))
+    # Stored before the join, so that Spark can split it where one class holds many rows.
+    firsts = stored(labelled.groupBy(F.col("_class").alias("_of")).agg(F.min("own").alias("first")), "class-firsts")
     joined = labelled.join(firsts, F.col("_class") == F.col("_of"))
     return unpacked(joined, class_id="first.id", first_of_class=F.col("own") == F.col("first"))
 
