@@ -231,12 +231,38 @@ def test_second_refresh_with_same_stamp_keeps_the_standings(spark, data_dir):
     path = f"{data_dir}/{SMALL}"
     landed = read_table(spark, path, "landed_responses")
     raws = {t: read_table(spark, path, t) for t in ("raw_teams", "raw_players", "raw_matches")}
-    once = pipeline.elt_refresh(spark, landed, raws, run_dir(spark, "elt-test"), runs=1)
-    root = run_dir(spark, "elt-test")
-    twice = pipeline.elt_refresh(spark, landed, raws, root, runs=2)
-    assert rows(once) == rows(twice)
-    layer = pipeline.create_layers(spark, root)["raw"]
-    assert spark.table(f"{layer}.raw_matches").count() == raws["raw_matches"].count() + 2 * L.flatten_matches(landed).count()
+    layers = pipeline.create_layers(spark, run_dir(spark, "elt-test"))
+    pipeline.seed_raw(spark, layers["raw"], raws)
+    once = rows(pipeline.elt_refresh(spark, landed, layers))
+    assert rows(pipeline.elt_refresh(spark, landed, layers)) == once
+    assert spark.table(f"{layers['raw']}.raw_matches").count() == raws["raw_matches"].count() + 2 * L.flatten_matches(landed).count()
+
+
+def test_runs_go_on_with_the_same_tables(spark, data_dir):
+    from touchline.plans import pipeline
+
+    path = f"{data_dir}/odd"
+    layers = pipeline.lasting_layers(spark, path)
+    jobs.ingest_run(spark, path)
+    first = spark.table(f"{layers['raw']}.raw_matches").count()
+    databases = len(spark.catalog.listDatabases())
+    added = {r["table_name"]: r["rows_appended"] for r in jobs.ingest_run(spark, path).collect()}["raw_matches"]
+    assert spark.table(f"{layers['raw']}.raw_matches").count() == first + added
+    for _ in range(2):
+        table = rows(jobs.fact_standings(spark, path))
+        assert rows(spark.table(f"{layers['marts']}.fact_standings")) == table
+    assert len(spark.catalog.listDatabases()) == databases
+
+
+def test_scheduled_refresh_adds_the_same_rows_each_run(spark, data_dir):
+    path = f"{data_dir}/{SMALL}"
+    sizes = {(str(r["loaded_at"])[:10], r["table_name"]): (r["rows_before"], r["rows_after"]) for r in jobs.scheduled_refresh(spark, path).collect()}
+    assert len(sizes) == 8
+    assert sizes["2026-01-10", "fact_standings"][0] == 0 < sizes["2026-01-10", "fact_standings"][1]
+    for table in jobs.RAW_TABLES:
+        (start, middle), (again, end) = sizes["2026-01-10", table], sizes["2026-01-17", table]
+        assert start == read_table(spark, path, table).count()
+        assert middle == again and middle - start == end - middle > 0
 
 
 def test_scope_filters_reach_the_scan(spark, data_dir):

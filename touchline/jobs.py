@@ -18,6 +18,7 @@ from touchline import schemas
 from touchline.functions.columns import DEFAULT_AS_OF, DEFAULT_LOADED_AT
 from touchline.operators import merge, sketches
 from touchline.plans import (
+    coverage,
     history,
     incremental,
     match_reports,
@@ -99,7 +100,7 @@ def stg_team_squad(spark: SparkSession, source_dir: str, as_of: str | datetime =
 def fact_standings(spark: SparkSession, source_dir: str, as_of: str | datetime = DEFAULT_AS_OF) -> DataFrame:
     """League table per season; the marts table is overwritten and read back in order."""
     table = standings.fact_standings(_read(spark, source_dir, "raw_matches"), as_of)
-    layers = pipeline.create_layers(spark, run_dir(spark, "marts"))
+    layers = pipeline.lasting_layers(spark, source_dir)
     name = tables.publish_table(table, layers["marts"], "fact_standings")
     return standings.standings_order(spark.table(name))
 
@@ -516,8 +517,8 @@ def jdbc_roundtrip(spark: SparkSession, source_dir: str, url: str | None = None,
 
 
 def ingest_run(spark: SparkSession, source_dir: str, loaded_at: str = DEFAULT_LOADED_AT) -> DataFrame:
-    """Append flattened usable payloads to copies of the raw tables; rows per table."""
-    layers = pipeline.create_layers(spark, run_dir(spark, "ingest"))
+    """Append flattened usable payloads to the lasting raw tables; rows per table."""
+    layers = pipeline.lasting_layers(spark, source_dir)
     pipeline.seed_raw(spark, layers["raw"], _raws(spark, source_dir))
     return pipeline.ingest_run(spark, _read(spark, source_dir, "landed_responses"), layers["raw"], layers["quarantine"], loaded_at)
 
@@ -527,7 +528,7 @@ def ingest_pipeline(
     matchweeks: int = 38, loaded_at: str = DEFAULT_LOADED_AT,
 ) -> DataFrame:
     """Ingest run over one competition, season range and matchweeks; rows per table."""
-    layers = pipeline.create_layers(spark, run_dir(spark, "ingest"))
+    layers = pipeline.lasting_layers(spark, source_dir)
     pipeline.seed_raw(spark, layers["raw"], _raws(spark, source_dir))
     scoped = L.run_scope(_read(spark, source_dir, "landed_responses"), competition_id, season_start, season_end, matchweeks)
     return pipeline.ingest_run(spark, scoped, layers["raw"], layers["quarantine"], loaded_at)
@@ -537,10 +538,30 @@ def elt_refresh(
     spark: SparkSession, source_dir: str, loaded_at: str = DEFAULT_LOADED_AT, as_of: str = DEFAULT_AS_OF
 ) -> DataFrame:
     """End-to-end refresh; returns the rebuilt standings."""
-    return pipeline.elt_refresh(
-        spark, _read(spark, source_dir, "landed_responses"), _raws(spark, source_dir),
-        run_dir(spark, "elt"), loaded_at, as_of,
-    )
+    layers = pipeline.lasting_layers(spark, source_dir)
+    pipeline.seed_raw(spark, layers["raw"], _raws(spark, source_dir))
+    return pipeline.elt_refresh(spark, _read(spark, source_dir, "landed_responses"), layers, loaded_at, as_of)
+
+
+def scheduled_refresh(
+    spark: SparkSession, source_dir: str, competition_id: int | None = None, season_start: int = 2025, season_end: int = 2025,
+    matchweeks: int = 38, stamps: tuple[str, ...] = ("2026-01-10 00:00:00", "2026-01-17 00:00:00"),
+) -> DataFrame:
+    """Repeated refreshes of tables that begin with the given history; their sizes before and after each run."""
+    layers = pipeline.create_layers(spark, run_dir(spark, "schedule"))
+    pipeline.seed_raw(spark, layers["raw"], _raws(spark, source_dir))
+    scoped = L.run_scope(_read(spark, source_dir, "landed_responses"), competition_id, season_start, season_end, matchweeks)
+    return pipeline.scheduled_refresh(spark, scoped, layers, stamps)
+
+
+def refetch_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requests to send again, because no response to them brought any rows."""
+    return coverage.refetch_list(_read(spark, source_dir, "landed_responses"))
+
+
+def fixture_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fixtures that are missing or doubled in the current matches."""
+    return coverage.fixture_check(_read(spark, source_dir, "landed_responses"), _read(spark, source_dir, "raw_matches"))
 
 
 def matches_current_merge(spark: SparkSession, source_dir: str, batches: int = 3) -> DataFrame:
@@ -601,9 +622,9 @@ def table_scan(spark: SparkSession, source_dir: str, name: str = "raw_matches")
 
 
 def publish_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """stg_matches rebuilt as a stored table in the staging layer, read back."""
-    layers = pipeline.create_layers(spark, run_dir(spark, "publish-table"))
-    return spark.table(tables.publish_table(_stg_matches(spark, source_dir), layers["staging"], "stg_matches"))
+    """stg_matches rebuilt as a stored table beside the standings, read back."""
+    layers = pipeline.lasting_layers(spark, source_dir)
+    return spark.table(tables.publish_table(_stg_matches(spark, source_dir), layers["marts"], "stg_matches"))
 
 
 def batch_stamp(spark: SparkSession, source_dir: str, loaded_at: str = DEFAULT_LOADED_AT) -> DataFrame:

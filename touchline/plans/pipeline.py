@@ -8,6 +8,8 @@ folders sit under a run folder of the shared checkpoint directory.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +18,9 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.functions.columns import DEFAULT_AS_OF, DEFAULT_LOADED_AT
 from touchline.plans import quality, staging, standings
+from touchline.session import run_dir
 from touchline.sources import landed as L
-from touchline.sources.tables import align, ensure_layer, load_table, publish_table, publish_view
+from touchline.sources.tables import align, ensure_layer, load_table, publish_table, publish_view, table_exists
 
 LAYERS = ("raw", "staging", "marts", "quarantine")
 
@@ -26,23 +29,32 @@ LAYERS = ("raw", "staging", "marts", "quarantine")
 RAW_PARTITIONING = ["season_id"]
 
 
-def create_layers(spark: SparkSession, root: str) -> dict[str, str]:
-    """Create the catalog layers with folders under ``root``; returns their names.
+def create_layers(spark: SparkSession, root: str, owner: str | None = None) -> dict[str, str]:
+    """Create the catalog layers of ``owner`` with folders under ``root``; returns their names.
 
-    Layer names carry a suffix unique to ``root`` so separate runs in one
-    session never share tables.
+    Layers that exist already stay as and where they are. Without an owner they
+    are named after ``root``, so that separate runs never share tables.
     """
-    suffix = root.rstrip("/").rsplit("-", 1)[-1]
-    names = {layer: f"{layer}_{suffix}" for layer in LAYERS}
+    names = {layer: f"{layer}_{owner or root.rstrip('/').rsplit('-', 1)[-1]}" for layer in LAYERS}
     for layer, name in names.items():
         ensure_layer(spark, name, f"{root}/{layer}.db")
     return names
 
 
+def lasting_layers(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """The layers kept for one source folder, the same ones on every run.
+
+    They last as long as the session's catalog does.
+    """
+    owner = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return create_layers(spark, run_dir(spark, "league"), owner)
+
+
 def seed_raw(spark: SparkSession, layer: str, raws: dict[str, DataFrame]) -> None:
-    """Copy existing raw history into the raw layer's tables."""
+    """Copy existing history into those raw tables that the layer does not have yet."""
     for table, df in raws.items():
-        load_table(align(df, schemas.RAW_SCHEMAS[table]), f"{layer}.{table}", "fail", RAW_PARTITIONING)
+        if not table_exists(spark, f"{layer}.{table}"):
+            load_table(align(df, schemas.RAW_SCHEMAS[table]), f"{layer}.{table}", "fail", RAW_PARTITIONING)
 
 
 def ingest_run(
@@ -90,20 +102,17 @@ def publish_staging(spark: SparkSession, raw_layer: str, staging_layer: str) ->
 
 
 def elt_refresh(
-    spark: SparkSession, landed: DataFrame, raws: dict[str, DataFrame], root: str,
-    loaded_at: str | datetime = DEFAULT_LOADED_AT, as_of: str | datetime = DEFAULT_AS_OF, runs: int = 1,
+    spark: SparkSession, landed: DataFrame, layers: dict[str, str],
+    loaded_at: str | datetime = DEFAULT_LOADED_AT, as_of: str | datetime = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Ingest, publish staging, rebuild the standings table and record the checks.
 
-    Returns the standings read back from the marts layer. ``runs`` repeats the
-    ingest with the same stamp, which doubles the appended rows but leaves
-    the standings unchanged.
+    Returns the standings read back from the marts layer. A second run with the
+    same stamp doubles the appended rows but leaves the standings unchanged.
     """
-    layers = create_layers(spark, root)
-    seed_raw(spark, layers["raw"], raws)
-    for _ in range(runs):
-        ingest_run(spark, landed, layers["raw"], layers["quarantine"], loaded_at)
+    ingest_run(spark, landed, layers["raw"], layers["quarantine"], loaded_at)
     publish_staging(spark, layers["raw"], layers["staging"])
+
     def raw(table: str) -> DataFrame:
         return spark.table(f"{layers['raw']}.{table}")
 
@@ -117,3 +126,19 @@ def elt_refresh(
     load_table(quality.key_checks(models).withColumn("checked_at", F.current_timestamp()),
                f"{layers['quarantine']}.key_check_results", "append")
     return spark.table(name)
+
+
+def scheduled_refresh(spark: SparkSession, landed: DataFrame, layers: dict[str, str], stamps: Sequence[str]) -> DataFrame:
+    """One refresh per stamp on the same tables; each table's rows before and after every run."""
+    stored = {table: f"{layers['raw']}.{table}" for table in schemas.RAW_SCHEMAS} | {"fact_standings": f"{layers['marts']}.fact_standings"}
+
+    def sizes() -> dict[str, int]:
+        return {table: spark.table(name).count() if table_exists(spark, name) else 0 for table, name in stored.items()}
+
+    report, before = [], sizes()
+    for stamp in stamps:
+        elt_refresh(spark, landed, layers, stamp)
+        after = sizes()
+        report += [(datetime.fromisoformat(stamp), table, before[table], after[table]) for table in stored]
+        before = after
+    return spark.createDataFrame(report, "loaded_at timestamp_ntz, table_name string, rows_before bigint, rows_after bigint")

@@ -182,6 +182,12 @@ def distinct_team_keys(landed: DataFrame) -> DataFrame:
     return flatten_teams(landed, None).select("season_id", "team_id").distinct()
 
 
+def listed_teams(landed: DataFrame) -> DataFrame:
+    """Distinct (competition_id, season_id, team_id) listed by usable teams payloads, null ids left out."""
+    rows = _elements(usable(landed, "teams"), "data", TEAM_ELEMENT)
+    return rows.select("competition_id", "season_id", id_text("id").alias("team_id")).where("team_id IS NOT NULL").distinct()
+
+
 def squad_scope(landed: DataFrame) -> DataFrame:
     """Squad responses of teams that their season's usable teams payloads list.
 
@@ -211,10 +217,10 @@ def extract_scope(
     )
 
 
-def run_scope(landed: DataFrame, competition_id: int, season_start: int, season_end: int, matchweeks: int) -> DataFrame:
-    """All feeds' responses of one competition and season range; those of matches for matchweeks 1..n."""
+def run_scope(landed: DataFrame, competition_id: int | None, season_start: int, season_end: int, matchweeks: int) -> DataFrame:
+    """All feeds' responses of one competition (None: of all) and season range; those of matches for matchweeks 1..n."""
     return landed.where(
-        (F.col("competition_id") == competition_id)
+        (F.lit(True) if competition_id is None else F.col("competition_id") == competition_id)
         & F.col("season_id").between(season_start, season_end)
         & ((F.col("feed") != "matches") | F.col("matchweek").between(1, matchweeks))
     )
