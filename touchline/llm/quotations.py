@@ -64,17 +64,18 @@ def answered(messages: DataFrame) -> DataFrame:
 
 
 def _roots(links: DataFrame) -> DataFrame:
-    """(conv_id, turn, root, depth): follow the answers up, twice as far in each round, until every chain has ended."""
-    found = stored(links.select("conv_id", "turn", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth")), "answers")
-    while True:
+    """(conv_id, turn, root, depth): follow the answers up, twice as far in each round, until every chain has ended.
+
+    Only messages whose chain goes on are joined again.
+    """
+    found = stored(links.select("conv_id", "turn", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"), F.lit(True).alias("moved")), "answers")
+    while not found.where("moved").isEmpty():
         above = found.select("conv_id", F.col("turn").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        further = found.join(above, ["conv_id", "root"], "left").select(
+        further = found.where("moved").join(above, ["conv_id", "root"], "left").select(
             "conv_id", "turn", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved")
         )
-        further = stored(further, "answers")
-        if further.where("moved").isEmpty():
-            return further.drop("moved")
-        found = further.drop("moved")
+        found = stored(further.unionByName(found.where("NOT moved")), "answers")
+    return found.drop("moved")
 
 
 def with_threads(messages: DataFrame) -> DataFrame:
