@@ -8,11 +8,11 @@ band are candidates, and a candidate counts only after its similarity has been
 computed from the two whole texts.
 
 Exact copies (the same words in the same order) are set aside first and rejoin
-their text at the end. Within a bucket every text is compared with the bucket's
-first one, not with all others, and buckets are nested: texts that share two or
-three bands in a row form smaller buckets with first texts of their own. So the
-comparisons grow with the number of texts, and texts that only share a common
-passage don't hide a real duplicate among them.
+their text at the end. Texts that share a band are first compared with the one of
+them that shares bands with the most texts, such as the original of many copies.
+Those that are not in one class by then meet again where they share one of their
+rarest shingles, as any two similar texts do, and are compared with more and more
+others, until any two of them are either in one class or have been compared.
 
 Null texts and texts without words are like no other text. A text shorter than a
 shingle is one shingle.
@@ -36,6 +36,9 @@ from touchline.operators.components import connected_components
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
 BANDS, BAND_SAMPLES = 12, 3
 
+#: Each round compares a bucket's members with so many times more of them than the round before.
+LEADS_GROWTH = 8
+
 #: Document frequencies are counted in so many buckets of shingles, whatever the corpus' size.
 FREQUENCY_BITS = 18
 _ID_BITS = 44
@@ -167,32 +170,90 @@ def _similarities(idf: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterato
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(similar, pa.float64())], names=["a", "b", "similarity"])
 
 
-def _candidates(texts: DataFrame) -> DataFrame:
-    """Pairs (a, b) of texts to compare: each text of a bucket with its first or last one."""
-    following = [F.concat(F.slice("bands", i + 1, BANDS), F.slice("bands", 1, i)) if i else F.col("bands") for i in range(2)]
-    placed = texts.select("text", F.posexplode(F.arrays_zip(F.col("bands").alias("x"), following[1].alias("y"))).alias("band", "own"))
-    levels = [F.xxhash64(F.lit(1), "band", "own.x"), F.xxhash64(F.lit(2), "band", "own.x", "own.y")]
-    members = placed.select("text", F.explode(F.array(*levels)).alias("bucket"))
-    ends = members.groupBy("bucket").agg(F.min("text").alias("first"), F.max("text").alias("last")).where(F.col("first") < F.col("last"))
-    met = members.join(ends, "bucket").select("text", F.explode(F.array("first", "last")).alias("other")).where(F.col("text") != F.col("other"))
-    return met.select(F.least("text", "other").alias("a"), F.greatest("text", "other").alias("b")).distinct()
+def _members(texts: DataFrame) -> DataFrame:
+    """(bucket, text, place, class) for each band that a text shares with others.
+
+    Places put texts first that share bands with the most others. So the original
+    of many copies comes before its copies, which may be less like each other.
+    """
+    placed = texts.select("text", F.posexplode("bands").alias("band", "own")).select("text", F.xxhash64("band", "own").alias("bucket"))
+    sizes = stored(placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
+    shared = stored(placed.join(sizes, "bucket"), "shared-buckets")
+    places = shared.groupBy("text").agg(F.struct((-F.sum("size")).alias("met"), "text").alias("place"))
+    return stored(shared.select("bucket", "text").join(places, "text").select("bucket", "text", "place", F.col("text").alias("class")), "bucket-members")
+
+
+def _mixed(members: DataFrame) -> DataFrame:
+    """Members of the buckets that hold more than one class."""
+    members = stored(members, "members-left")
+    mixed = stored(members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket"), "open-buckets")
+    return stored(members.join(mixed, "bucket"), "bucket-members")
+
+
+def _still_open(members: DataFrame, leads: DataFrame, links: DataFrame) -> DataFrame:
+    """Members after their bucket's leads, with their present class, where classes have yet to be compared."""
+    last = stored(leads.groupBy("bucket").agg(F.max("lead").alias("last")), "last-leads")
+    classes = stored(connected_components(links.select("a", "b")).select(F.col("node").alias("text"), "component"), "classes")
+    left = members.join(last, "bucket").where(F.col("place") > F.col("last")).drop("last", "class")
+    return _mixed(left.join(classes, "text", "left").select("bucket", "text", "place", F.coalesce("component", "text").alias("class")))
+
+
+def _rarest_batches(idf: np.ndarray, similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rarest shingles of each text, up to the share of its weight that a similar text may lack.
+
+    All texts rank shingles alike, so the first shingle that two similar texts have
+    in common is among the rarest of both.
+    """
+    for batch in batches:
+        for begin, _, data, offsets in wh.chunks(batch.column(1)):
+            rows, ids, counts, _ = weighted_sets(data, offsets)
+            rarity = idf[_bucket(ids)]
+            order = np.lexsort((ids, -rarity, rows))
+            weights = (counts * rarity.astype(np.float64))[order]
+            sums = np.r_[0.0, np.cumsum(weights)]
+            starts, ends = np.searchsorted(rows, rows, "left"), np.searchsorted(rows, rows, "right")
+            # A little more than the share, for rounding.
+            rare = sums[:-1] - sums[starts] <= (1 - similarity + 1e-6) * (sums[ends] - sums[starts])
+            yield pa.RecordBatch.from_arrays([_signed(ids[order][rare]), batch.column(0).take(pa.array(rows[rare] + begin))], names=["bucket", "text"])
+
+
+def _by_rarest(members: DataFrame, bodies: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
+    """The members in buckets of texts that share one of their rarest shingles.
+
+    No two similar texts are parted, but texts that only share a common passage are.
+    """
+    texts = stored(members.select("text", "place", "class").distinct(), "open-texts")
+    wanted = bodies.join(texts.select(F.col("text").alias("key")), "key", "left_semi").select("key", "body")
+    return _mixed(wanted.mapInArrow(partial(_rarest_batches, idf, similarity), "bucket long, text long").join(texts, "text").select("bucket", "text", "place", "class"))
 
 
 def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """(key, text) for every row that has words, where ``text`` is the key of the first exact copy;
-    and the links (a, b, similarity) between different texts."""
+    and links (a, b, similarity) between different texts, enough to join all that belong together."""
     keyed = docs.select(row_key(docs, id_col, text_col).alias("key"), F.col(text_col).alias("body"))
     idf = inverse_frequencies(keyed, "body")
     signed = stored(keyed.mapInArrow(partial(_sign_batches, idf), "key long, copy long, bands array<long>"), "signatures")
     texts = signed.groupBy("copy").agg(F.min(F.struct("key", "bands")).alias("first")).select("copy", F.col("first.key").alias("text"), F.col("first.bands").alias("bands"))
     texts = stored(texts, "distinct-texts")
-    pairs = stored(_candidates(texts), "candidates")
-    # The candidates grow with the corpus, so texts and pairs meet in a shuffle at every size and are never broadcast.
-    asked = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-    bodies = stored(keyed.join(asked.hint("merge"), "key", "left_semi").dropDuplicates(["key"]), "candidate-texts").hint("merge")
-    met = pairs.join(bodies.select(F.col("key").alias("a"), F.col("body").alias("body_a")), "a").join(bodies.select(F.col("key").alias("b"), F.col("body").alias("body_b")), "b")
-    compared = met.select("a", "b", "body_a", "body_b").mapInArrow(partial(_similarities, idf), "a long, b long, similarity double")
-    links = stored(compared.where(F.col("similarity") >= similarity), "links")
+    members, bodies, compared, leading = _members(texts), keyed, None, 1
+    while compared is None or not members.isEmpty():
+        order = F.row_number().over(Window.partitionBy("bucket").orderBy("place"))
+        leads = members.withColumn("order", order).where(F.col("order") <= leading)
+        leads = stored(leads.select("bucket", F.col("place").alias("lead"), F.col("class").alias("lead_class")), "bucket-leads")
+        met = members.join(leads, "bucket").where((F.col("place") > F.col("lead")) & (F.col("class") != F.col("lead_class")))
+        pairs = met.select(F.least("text", "lead.text").alias("a"), F.greatest("text", "lead.text").alias("b")).distinct()
+        pairs = stored(pairs.join(compared, ["a", "b"], "left_anti") if compared else pairs, "candidates")
+        # The candidates grow with the corpus, so texts and pairs meet in a shuffle at every size and are never broadcast.
+        asked = members.select(F.col("text").alias("key")).distinct()
+        bodies = stored(bodies.join(asked.hint("merge"), "key", "left_semi").dropDuplicates(["key"]), "candidate-texts").hint("merge")
+        both = pairs.join(bodies.select(F.col("key").alias("a"), F.col("body").alias("body_a")), "a").join(bodies.select(F.col("key").alias("b"), F.col("body").alias("body_b")), "b")
+        found = stored(both.select("a", "b", "body_a", "body_b").mapInArrow(partial(_similarities, idf), "a long, b long, similarity double"), "similarities")
+        compared = compared.union(found) if compared else found
+        links = compared.where(F.col("similarity") >= similarity)
+        members = _still_open(members, leads, links)
+        if leading == 1:
+            members = _by_rarest(members, bodies, idf, similarity)
+        leading *= LEADS_GROWTH
     return signed.select("key", "copy").join(texts.select("copy", "text"), "copy").select("key", "text"), links
 
 
