@@ -38,6 +38,12 @@ def test_replies_follow_the_message_that_they_quote(spark):
     assert order == [(1, 0), (1, 2), (1, 3), (1, 4), (1, 1), (1, 5), (1, 6), (2, 0)]
 
 
+def test_a_repeated_answer_is_quoted_from_its_latest_message(spark):
+    said = {2: "Yes, please.", 70: "Yes, please.", 71: "> Yes, please.\n\nHere you are.", 72: "Yes, please.", 900: "> yes, please.\n\nOnce more?", 901: "> Yes, please.\n\nYes, please."}
+    found = {r.turn: (r.parent_turn, r.thread, r.depth) for r in _threads(spark, [(1, turn, "a", text) for turn, text in said.items()]).collect()}
+    assert found == {2: (None, 2, 0), 70: (None, 70, 0), 71: (70, 70, 1), 72: (None, 72, 0), 900: (72, 72, 1), 901: (72, 72, 1)}
+
+
 def test_a_long_chain_of_replies(spark):
     messages = [(1, 0, "a", "message 0")] + [(1, i, "a", f"> message {i - 1}\n\nmessage {i}") for i in range(1, 70)]
     found = {r.turn: (r.text, r.thread, r.depth) for r in _threads(spark, messages).collect()}

@@ -7,15 +7,15 @@ same conversation say themselves. The message quoted at the lowest level is the
 one that is answered. Replies then follow what they answer, and their text is left
 without the quotations.
 
-A paragraph belongs to the first message that says it; a quotation of later or
-unknown text links nothing. Null and empty texts say and quote nothing. Messages
+A quoted paragraph belongs to the latest earlier message that says it; a quotation
+of later or unknown text links nothing. Null and empty texts say and quote nothing. Messages
 without a conversation or turn are never linked. If several rows share a turn,
 they share the links found for any of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm.common import packed, stored, unpacked
@@ -23,6 +23,9 @@ from touchline.llm.common import packed, stored, unpacked
 _MARKS = r"^(?:[ \t]?>)+"
 _ATTRIBUTION = r"^[ \t]*On .* wrote:[ \t]*$"
 
+#: Turns of a conversation that are looked through together.
+STRETCH = 256
+
 
 def _level(line: Column) -> Column:
     return F.length(F.translate(F.regexp_extract(line, _MARKS, 0), " \t", ""))
@@ -55,10 +58,21 @@ def quoted_paragraphs(messages: DataFrame) -> DataFrame:
 
 
 def answered(messages: DataFrame) -> DataFrame:
-    """(conv_id, turn, parent, n_linked): the turn that each quoting message answers, and its known quotations."""
-    said = messages.select("conv_id", "turn", F.explode(_paragraphs(unquoted(F.col("text")))).alias("passage"))
-    first = said.groupBy("conv_id", "passage").agg(F.min("turn").alias("said_in"))
-    known = quoted_paragraphs(messages).join(first, ["conv_id", "passage"]).where(F.col("said_in") < F.col("turn"))
+    """(conv_id, turn, parent, n_linked): the turn that each quoting message answers, and its known quotations.
+
+    Turns are looked through in stretches, so that no task holds all of a passage that a long conversation repeats.
+    """
+    said = messages.select("conv_id", "turn", F.lit(0).alias("level"), F.explode(_paragraphs(unquoted(F.col("text")))).alias("passage"))
+    told = said.unionByName(quoted_paragraphs(messages)).where(F.col("conv_id").isNotNull() & F.col("turn").isNotNull())
+    told = stored(told.withColumn("stretch", F.floor(F.col("turn") / STRETCH)), "passages")
+    said_in = F.max(F.when(F.col("level") == 0, F.col("turn")))
+    place = ["conv_id", "passage", "stretch"]
+    earlier = Window.partitionBy("conv_id", "passage").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = told.groupBy(*place).agg(said_in.alias("last")).select(*place, F.max("last").over(earlier).alias("before")).where("before IS NOT NULL")
+    # A message's quotations come before its own words, which they can't repeat.
+    within = Window.partitionBy(*place).orderBy("turn", F.col("level") == 0).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    quoted = told.withColumn("within", said_in.over(within)).where("level > 0").join(before, place, "left")
+    known = quoted.withColumn("said_in", F.coalesce("within", "before")).where("said_in IS NOT NULL")
     nearest = F.max(F.struct((-F.col("level")).alias("near"), "said_in"))
     return known.groupBy("conv_id", "turn").agg(nearest["said_in"].alias("parent"), F.count("*").alias("n_linked"))
 
