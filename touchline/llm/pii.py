@@ -13,7 +13,7 @@ Kinds found, each leftmost first and without overlaps within its kind:
 * ``card``: 12 to 19 digits, single blanks or hyphens between them, passing Luhn
 * ``phone``: a plus sign and 9 to 15 digits with the usual separators
 * ``login``: user information within a URL, as in ``https://user:word@host``
-* ``account``: the number that follows an identifier cue
+* ``account``: the number that follows an identifier cue, however that is capitalised
 
 A value that fails its check is dropped as a whole and is not searched again.
 A null or empty text has no spans. Offsets count code points; ends are exclusive.
@@ -43,8 +43,8 @@ _DIGITS = re.compile(r"[0-9]+")
 _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_LOGIN = re.compile(r"[^\s/?#@:]{1,64}(?::[^\s/?#@]{0,64})?(?=@[A-Za-z0-9-])")
-_ACCOUNT = re.compile(r"(?: (?:number|no\.?|id))?[ ]?[:#=]?[ ]?([A-Z]{0,2}[0-9](?:[ -]?[0-9A-Z]){5,33})(?![0-9A-Za-z])")
+_LOGIN = re.compile(r"[^\s/?#@:]++(?::[^\s/?#@]*+)?(?=@[A-Za-z0-9-])")
+_ACCOUNT = re.compile(r"(?i:(?: (?:number|no\.?|id))?)[ ]?[:#=]?[ ]?([A-Z]{0,2}[0-9](?:[ -]?[0-9A-Z]){5,33})(?![0-9A-Za-z])")
 
 
 def _automaton() -> ahocorasick.Automaton:
@@ -54,13 +54,19 @@ def _automaton() -> ahocorasick.Automaton:
     for scheme in SCHEMES:
         anchors.add_word(scheme, ("login", len(scheme)))
     for cue in CUES:
-        for form in {cue, cue.capitalize(), cue.upper()}:
-            anchors.add_word(form, ("account", len(form)))
+        anchors.add_word(cue, ("account", len(cue)))
     anchors.make_automaton()
     return anchors
 
 
 _ANCHORS = _automaton()
+_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
+
+
+def _lowered(text: str) -> str:
+    """The text in lower case, every character in its place. A few letters become two when lowered; then only A-Z are."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else text.translate(_LOWER)
 
 
 def luhn(digits: str) -> bool:
@@ -81,7 +87,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     found = []
     done = dict.fromkeys(KINDS, 0)  # where the last value of each kind ended, kept or dropped
     read = 0  # end of the digit run read last
-    for last, (anchor, length) in _ANCHORS.iter(text):
+    for last, (anchor, length) in _ANCHORS.iter(_lowered(text)):
         at = last + 1 - length
         if anchor == "digit":
             if at < read:
