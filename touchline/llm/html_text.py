@@ -9,7 +9,8 @@ page are template, slots that vary hold what is particular to a page.
 What varies isn't all content: adverts, comments or a footer's date change too.
 So elements that HTML or their class names mark as menus, headers, footers,
 sidebars, notices, adverts, forms or comments are left out as well, and where a
-page marks its article, only that is read. If nothing is left, as on a host that
+page marks its article, only that is read. A class name alone never removes the
+main element or most of the text that varies. If nothing is left, as on a host that
 repeats a single page, the marked article counts even where it is constant.
 
 A null or empty page has no text. Pages without a host in their URL are aligned
@@ -59,12 +60,24 @@ class Node:
     tag: str
     label: str = ""
     furniture: bool = False
+    named: bool = False  # furniture only by its class, id or role
     parent: Node | None = None
     children: list[Node] = field(default_factory=list)
     texts: list[str] = field(default_factory=list)  # blocks of its own
     slot: int = -1
 
 
+def _is_furniture(name: str) -> bool:
+    """Whether all words of a class, id or role are furniture: ``cookie-notice`` is, ``has-sidebar`` isn't."""
+    words = _WORD.findall(name)
+    return bool(words) and all(word.lower() in FURNITURE for word in words)
+
+
+def _closed(tag: str, rest: str) -> bool:
+    """Whether a start tag is an end tag too, which of the hidden elements only ``svg`` can be."""
+    return tag == "svg" and rest.endswith("/>")
+
+
 def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
     """The tree of block elements and the blocks of text in page order, each with its element."""
     root = at = Node("html", "html")
@@ -88,7 +101,7 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
             continue
         closing, tag = bool(m[1]), m[2].lower()
         if skipped:
-            if tag == skipped:
+            if tag == skipped and not (_closed(tag, m[3]) or tag == "button" and not closing):  # a button ends the one before
                 depth += -1 if closing else 1
                 skipped = skipped if depth else ""
             continue
@@ -97,7 +110,7 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
                 if tag in _RAW:  # no tags in there
                     end = re.compile(f"</{tag}[^>]*>", re.I).search(html, position)
                     position = end.end() if end else len(html)
-                elif tag != "head":
+                elif tag != "head" and not _closed(tag, m[3]):
                     skipped, depth = tag, 1
             continue
         if tag == "br":
@@ -110,7 +123,7 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
                 hidden |= name.lower() == "hidden"
                 names += " " + value.strip("\"'")
             if names:
-                furniture = hidden or not FURNITURE.isdisjoint(w.lower() for w in _WORD.findall(names))
+                furniture = hidden or any(map(_is_furniture, names.split()))
         if tag not in BLOCKS and not furniture and not (closing and any(n.tag == tag for n in _upwards(at))):
             continue
         end_block()
@@ -125,7 +138,7 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
         # A paragraph ends where another block begins, a list entry or cell where the next one does.
         while at.parent and (at.tag == "p" or at.tag == tag and tag in ("li", "dd", "dt", "td", "th", "tr", "option")):
             at = at.parent
-        child = Node(tag, f"{tag}.{'.'.join(sorted(names.split()))}" if names else tag, tag in ASIDE or furniture and tag not in _ARTICLE, at)
+        child = Node(tag, f"{tag}.{'.'.join(sorted(names.split()))}" if names else tag, tag in ASIDE or furniture and tag not in _ARTICLE, furniture and not hidden and tag not in ASIDE, at)
         at.children.append(child)
         at = child
     if not skipped:
@@ -201,10 +214,29 @@ def align(page: Tree, other: Tree) -> list[tuple[int, int, int]]:
     return match((page, number(page, 0)), (other, number(other, 0)))
 
 
+def _keep_content(blocks: list[tuple[Node, str]], template: set[int]) -> None:
+    """Names don't make an element furniture that holds the main element or most of the text that varies."""
+    varying, held, named = 0, {}, {}
+    for node, text in blocks:
+        chain = list(_upwards(node))
+        main = next((i for i, x in enumerate(chain) if x.tag == "main"), len(chain))
+        for above in chain[main:]:
+            above.furniture &= not above.named
+        if node.slot in template or any(x.furniture and not x.named for x in chain):
+            continue
+        varying += len(text)
+        for above in chain:
+            if above.named:
+                held[id(above)], named[id(above)] = held.get(id(above), 0) + len(text), above
+    for key, above in named.items():
+        above.furniture &= 2 * held[key] <= varying
+
+
 def main_text(html: str, reference: Tree | None = None, constant: frozenset[int] = frozenset()) -> str:
     """Blocks of a page's article, joined by blank lines, without the slots that are constant in the reference."""
     root, blocks = parse(html)
     template = {own for own, other, _ in align(slots(root), reference) if other in constant} if constant else set()
+    _keep_content(blocks, template)
     weight: dict[int, int] = {}
     articles: dict[int, Node] = {}
     chains = []
