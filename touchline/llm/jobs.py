@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm import decontaminate, hilbert, html_text, mixing, near_duplicates, pii, quality, repeated_spans, secrets, spans
+from touchline.llm import decontaminate, hilbert, html_text, merkle, mixing, near_duplicates, packing, pii, quality, repeated_spans, secrets, spans, token_alignment
 from touchline.llm.common import row_key, stored, words
+from touchline.llm.vocabularies import BYTE_LEVEL_FILE, PIECE_FILE
 
 #: Mixing weights of the sources in the order of their names, repeating.
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -97,3 +100,39 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     found = html_text.with_main_text(_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def inclusion_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's digest, the root of the table's manifest and the proof that leads there.
+
+    As a trial, every fifth document or so is folded with its text in lower case, which
+    leads to the same root only if that changes nothing.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    leaf, tampered = (merkle.digest_of(*map(F.col, docs.columns[:-1]), text) for text in (F.col("text"), lowered))
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    digests = stored(docs.select("doc_id", "source", leaf.alias("leaf"), F.when(chosen, tampered).alias("tampered")), "document-digests")
+    manifest = merkle.build(digests, F.col("leaf"), "source", "doc_id")
+    proven = merkle.with_proofs(manifest, manifest.leaves).withColumn("root", F.lit(manifest.root))
+    proven = proven.withColumn("folded_root", merkle.folded(F.coalesce("row.tampered", "leaf"), F.col("proof")))
+    return proven.select("row.doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def _vocabulary(name: str, tokenizers: str | None) -> str:
+    return os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name)
+
+
+def token_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a sentence-piece vocabulary cut each document, and how common the links between their tokens are.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default that of ``TOKENIZER_DIR``.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = token_alignment.with_alignment(docs, _vocabulary(BYTE_LEVEL_FILE, tokenizers), _vocabulary(PIECE_FILE, tokenizers))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents in sequences of 1024 tokens: where each piece of a document lies. ``tokenizers`` as above."""
+    return packing.packed_pieces(_table(spark, folder, "documents").select("doc_id", "text"), _vocabulary(BYTE_LEVEL_FILE, tokenizers))
