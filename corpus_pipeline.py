@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import decontaminate, hilbert, quality
@@ -43,10 +43,13 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     A document of which the mix takes a part is kept or left whole, with the part's
     share as its chance, seeded by its key.
     """
-    chance = F.pmod(F.xxhash64(F.lit(11), "_key"), F.lit(1_000_000)) / 1_000_000
-    times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + chance)).otherwise(0)
-    dealt = stored(mixed(docs).select("_key", times.cast("int").alias("_times")).distinct().where("_times > 0"), "mix")
-    joined = packed(docs, row_key(docs).alias("_key")).join(dealt, "_key")
+    # Rows with the same id and text share a key, but each has a share of its own in the mix.
+    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_order"))
+    dealt = stored(mixed(docs).select("_key", "size", "taken", (-F.col("taken")).alias("_order")).where("size > 0"), "mix").withColumn("_nth", nth)
+    chance = F.pmod(F.xxhash64(F.lit(11), "_key", "_nth"), F.lit(1_000_000)) / 1_000_000
+    dealt = dealt.select("_key", "_nth", F.floor(F.col("taken") / F.col("size") + chance).cast("int").alias("_times")).where("_times > 0")
+    held = packed(docs, row_key(docs).alias("_key")).withColumn("_order", F.xxhash64("row"))
+    joined = held.select("row", "_key", nth.alias("_nth")).join(dealt, ["_key", "_nth"])
     return unpacked(joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))))
 
 

@@ -44,6 +44,12 @@ def test_stages_decide_and_keep_the_columns(spark, docs):
     assert set(mixed) <= set(everything) and len(mixed) > 30
 
 
+def test_repeated_rows_are_mixed_one_by_one(spark, docs):
+    rows = [(1, _text(1), "de", "web")] * 40 + [(2, _text(2), "de", "web")] * 20
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert 80 <= cp.mixed_documents(spark, table, docs).count() <= 100  # the mix makes one and a half times the corpus
+
+
 def test_all_stages(spark, docs):
     found = cp.run(spark, docs)
     ids = set(_ids(found))

@@ -11,6 +11,9 @@ from touchline.session import run_dir
 SPACES = " \t\n\u000b\f\r"
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 
+BATCH_ROWS = 1000
+_BATCH_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def words(text: Column) -> Column:
     """The words of a text: its runs of characters other than ``SPACES``, unchanged. Null has none."""
@@ -45,8 +48,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint directory and read it back.
 
     This cuts the lineage in a way that survives lost executors, and gives the
-    optimiser the table's true size, so that it broadcasts only small tables.
+    optimiser the table's true size, so that it broadcasts only small tables. Python
+    workers get ``BATCH_ROWS`` rows at a time meanwhile, since these hold whole texts.
     """
-    path = run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    path, conf = run_dir(df.sparkSession, purpose), df.sparkSession.conf
+    before = conf.get(_BATCH_CONF, None)
+    conf.set(_BATCH_CONF, str(min(int(before or BATCH_ROWS), BATCH_ROWS)))
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_BATCH_CONF, before) if before else conf.unset(_BATCH_CONF)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,11 +8,12 @@ band are candidates, and a candidate counts only after its similarity has been
 computed from the two whole texts.
 
 Exact copies (the same words in the same order) are set aside first and rejoin
-their text at the end. Texts that share a band are first compared with the one of
-them that shares bands with the most texts, such as the original of many copies.
-Those that are not in one class by then meet again where they share one of their
-rarest shingles, as any two similar texts do, and are compared with more and more
-others, until any two of them are either in one class or have been compared.
+their text at the end. The others are compared with one text of each band that they
+share: the one that shares bands with the most others, such as the original of many
+copies. So comparisons grow with the texts and not with the square of a group. Where
+a band still holds texts of several classes, its texts draw afresh in longer bands
+and more of them, which part what is only somewhat alike and bring together what is
+similar, and are compared with the leading text of those.
 
 Null texts and texts without words are like no other text. A text shorter than a
 shingle is one shingle.
@@ -20,7 +21,6 @@ shingle is one shingle.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -34,12 +34,11 @@ from touchline.llm.common import packed, row_key, stored, unpacked
 from touchline.operators.components import connected_components
 
 SHINGLE_WORDS, SIMILARITY = 5, 0.8
-BANDS, BAND_SAMPLES = 12, 3
 
-#: Each round compares a bucket's members with so many times more of them than the round before.
-LEADS_GROWTH = 8
+#: Samples in a band and number of bands, round by round. Of two texts at the threshold, 99 % share a band in each.
+ROUNDS = ((3, 12), (6, 16), (9, 32))
 
-#: Document frequencies are counted in so many buckets of shingles, whatever the corpus' size.
+#: Document frequencies are counted in so many cells of shingles.
 FREQUENCY_BITS = 18
 _ID_BITS = 44
 _TABLE = 1 << 16
@@ -67,37 +66,31 @@ def _bucket(ids: np.ndarray) -> np.ndarray:
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(cell, n): a task's texts with a shingle in each cell; cell -1 has its texts."""
     counts, texts = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64), 0
     for batch in batches:
         for _, _, data, offsets in wh.chunks(batch.column(0)):
             _, ids, _, copies = weighted_sets(data, offsets)
             counts += np.bincount(_bucket(ids), minlength=len(counts))
             texts += int((copies != 0).sum())
-    yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()], "texts": [texts]})
-
-
-def _add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts, texts = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64), 0
-    for batch in batches:
-        for own, n in zip(batch.column(0), batch.column(1).to_pylist()):
-            counts += np.frombuffer(own.as_buffer(), dtype=np.int64)
-            texts += n
-    yield pa.RecordBatch.from_pydict({"counts": [counts.tobytes()], "texts": [texts]})
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(np.r_[-1, seen].astype(np.int32)), pa.array(np.r_[texts, counts[seen]])], names=["cell", "n"])
 
 
 def inverse_frequencies(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """log(1 + texts / texts with the shingle) for each bucket of shingles, over all texts.
+    """log(1 + texts / texts with the shingle) for each cell of shingles, over all texts.
 
-    Tasks send one array each, which are added up in two steps, so that no task
-    reads them all.
+    Rare shingles fill all cells alike. What a typical cell holds is therefore taken off
+    each, so that frequent shingles stand out in a corpus of any size, and what chance
+    adds to it, its square root, is the least frequency told apart.
     """
-    schema = "counts binary, texts long"
-    counted = docs.select(text_col).mapInArrow(_count_batches, schema)
-    groups = math.isqrt(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    added = counted.repartition(max(1, groups)).mapInArrow(_add_batches, schema)
-    row = added.repartition(1).mapInArrow(_add_batches, schema).first()
-    counts = np.frombuffer(row["counts"], dtype=np.int64)
-    return np.log1p(max(row["texts"], 1) / np.maximum(counts, 1)).astype(np.float32)
+    counted = docs.select(text_col).mapInArrow(_count_batches, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    counted = stored(counted, "shingle-frequencies").toArrow()
+    cells, n = counted["cell"].to_numpy(), counted["n"].to_numpy()
+    counts = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
+    counts[cells[cells >= 0]] = n[cells >= 0]
+    usual = np.median(counts)
+    return np.log1p(max(int(n[cells < 0].sum()), 1) / np.maximum(counts - usual, max(np.sqrt(usual), 1))).astype(np.float32)
 
 
 def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -107,8 +100,8 @@ def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return gamma[0].astype(np.float32), np.log(gamma[1]).astype(np.float32), seeded.random(_TABLE, dtype=np.float32)
 
 
-def samples(rows: np.ndarray, ids: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows that have a shingle, and their ``count`` samples each.
+def samples(rows: np.ndarray, ids: np.ndarray, weights: np.ndarray, first: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows that have a shingle, and their ``count`` samples each, numbered from ``first`` on.
 
     The variables of a shingle come from tables of 65,536 draws, looked up by
     independent bits of its hash, which is much faster than drawing them anew.
@@ -120,7 +113,7 @@ def samples(rows: np.ndarray, ids: np.ndarray, weights: np.ndarray, count: int)
     log_weight, spread = np.log(weights).astype(np.float32), wh.mix(ids)
     low = np.uint64(_TABLE - 1)
     for k in range(count if len(starts) else 0):
-        bits = spread * np.uint64((2 * k + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
+        bits = spread * np.uint64((2 * (first + k) + 1) * 0x9E3779B97F4A7C15 % (1 << 64))
         r = r_table[bits >> np.uint64(48)]
         beta = beta_table[bits >> np.uint64(32) & low]
         t = np.floor(log_weight / r + beta)
@@ -136,15 +129,18 @@ def _signed(values: np.ndarray) -> pa.Array:
     return pa.array(values.view(np.int64))
 
 
-def _sign_batches(idf: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign_batches(idf: np.ndarray, number: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's bands in round ``number``, and a hash of its words."""
+    length, count = ROUNDS[number]
+    first = sum(n * m for n, m in ROUNDS[:number])
     for batch in batches:
         for begin, _, data, offsets in wh.chunks(batch.column(1)):
             rows, ids, counts, copies = weighted_sets(data, offsets)
-            own, drawn = samples(rows, ids, counts * idf[_bucket(ids)], BANDS * BAND_SAMPLES)
-            bands = np.zeros((len(own), BANDS), dtype=np.uint64)
-            for i in range(BAND_SAMPLES):
-                bands = wh.mix(bands * np.uint64(31) + drawn[:, i::BAND_SAMPLES])
-            cuts = pa.array(np.arange(len(own) + 1, dtype=np.int32) * BANDS)
+            own, drawn = samples(rows, ids, counts * idf[_bucket(ids)], first, length * count)
+            bands = np.zeros((len(own), count), dtype=np.uint64) + np.arange(count, dtype=np.uint64)
+            for i in range(length):
+                bands = wh.mix(bands * np.uint64(31) + drawn[:, i::length])
+            cuts = pa.array(np.arange(len(own) + 1, dtype=np.int32) * count)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(own + begin)), _signed(copies[own]), pa.ListArray.from_arrays(cuts, _signed(bands.ravel()))], names=["key", "copy", "bands"]
             )
@@ -171,60 +167,26 @@ def _similarities(idf: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _members(texts: DataFrame) -> DataFrame:
-    """(bucket, text, place, class) for each band that a text shares with others.
+    """(bucket, text, lead) for each band that a text shares with others.
 
-    Places put texts first that share bands with the most others. So the original
-    of many copies comes before its copies, which may be less like each other.
+    The lead is the one that shares bands with the most texts. So many copies meet their
+    original, which they are more like than each other.
     """
-    placed = texts.select("text", F.posexplode("bands").alias("band", "own")).select("text", F.xxhash64("band", "own").alias("bucket"))
+    placed = texts.select("text", F.explode("bands").alias("bucket"))
     sizes = stored(placed.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"), "bucket-sizes")
     shared = stored(placed.join(sizes, "bucket"), "shared-buckets")
-    places = shared.groupBy("text").agg(F.struct((-F.sum("size")).alias("met"), "text").alias("place"))
-    return stored(shared.select("bucket", "text").join(places, "text").select("bucket", "text", "place", F.col("text").alias("class")), "bucket-members")
-
+    met = shared.groupBy("text").agg(F.sum("size").alias("met"))
+    ranked = stored(shared.join(met, "text"), "bucket-members")
+    leads = stored(ranked.groupBy("bucket").agg(F.min(F.struct(-F.col("met"), "text"))["text"].alias("lead")), "bucket-leads")
+    return stored(ranked.join(leads, "bucket").select("bucket", "text", "lead"), "led-members")
 
-def _mixed(members: DataFrame) -> DataFrame:
-    """Members of the buckets that hold more than one class."""
-    members = stored(members, "members-left")
-    mixed = stored(members.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high").select("bucket"), "open-buckets")
-    return stored(members.join(mixed, "bucket"), "bucket-members")
 
-
-def _still_open(members: DataFrame, leads: DataFrame, links: DataFrame) -> DataFrame:
-    """Members after their bucket's leads, with their present class, where classes have yet to be compared."""
-    last = stored(leads.groupBy("bucket").agg(F.max("lead").alias("last")), "last-leads")
+def _undecided(members: DataFrame, links: DataFrame) -> DataFrame:
+    """(key) of the texts in buckets that hold several classes and texts not yet compared with each other."""
     classes = stored(connected_components(links.select("a", "b")).select(F.col("node").alias("text"), "component"), "classes")
-    left = members.join(last, "bucket").where(F.col("place") > F.col("last")).drop("last", "class")
-    return _mixed(left.join(classes, "text", "left").select("bucket", "text", "place", F.coalesce("component", "text").alias("class")))
-
-
-def _rarest_batches(idf: np.ndarray, similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rarest shingles of each text, up to the share of its weight that a similar text may lack.
-
-    All texts rank shingles alike, so the first shingle that two similar texts have
-    in common is among the rarest of both.
-    """
-    for batch in batches:
-        for begin, _, data, offsets in wh.chunks(batch.column(1)):
-            rows, ids, counts, _ = weighted_sets(data, offsets)
-            rarity = idf[_bucket(ids)]
-            order = np.lexsort((ids, -rarity, rows))
-            weights = (counts * rarity.astype(np.float64))[order]
-            sums = np.r_[0.0, np.cumsum(weights)]
-            starts, ends = np.searchsorted(rows, rows, "left"), np.searchsorted(rows, rows, "right")
-            # A little more than the share, for rounding.
-            rare = sums[:-1] - sums[starts] <= (1 - similarity + 1e-6) * (sums[ends] - sums[starts])
-            yield pa.RecordBatch.from_arrays([_signed(ids[order][rare]), batch.column(0).take(pa.array(rows[rare] + begin))], names=["bucket", "text"])
-
-
-def _by_rarest(members: DataFrame, bodies: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
-    """The members in buckets of texts that share one of their rarest shingles.
-
-    No two similar texts are parted, but texts that only share a common passage are.
-    """
-    texts = stored(members.select("text", "place", "class").distinct(), "open-texts")
-    wanted = bodies.join(texts.select(F.col("text").alias("key")), "key", "left_semi").select("key", "body")
-    return _mixed(wanted.mapInArrow(partial(_rarest_batches, idf, similarity), "bucket long, text long").join(texts, "text").select("bucket", "text", "place", "class"))
+    classed = members.join(classes, "text", "left").select("bucket", "text", F.coalesce("component", "text").alias("class"))
+    several = classed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("n")).where("low < high AND n > 2")
+    return members.join(stored(several.select("bucket"), "open-buckets"), "bucket", "left_semi").select(F.col("text").alias("key")).distinct()
 
 
 def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
@@ -232,29 +194,32 @@ def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY, id_col
     and links (a, b, similarity) between different texts, enough to join all that belong together."""
     keyed = docs.select(row_key(docs, id_col, text_col).alias("key"), F.col(text_col).alias("body"))
     idf = inverse_frequencies(keyed, "body")
-    signed = stored(keyed.mapInArrow(partial(_sign_batches, idf), "key long, copy long, bands array<long>"), "signatures")
-    texts = signed.groupBy("copy").agg(F.min(F.struct("key", "bands")).alias("first")).select("copy", F.col("first.key").alias("text"), F.col("first.bands").alias("bands"))
-    texts = stored(texts, "distinct-texts")
-    members, bodies, compared, leading = _members(texts), keyed, None, 1
-    while compared is None or not members.isEmpty():
-        order = F.row_number().over(Window.partitionBy("bucket").orderBy("place"))
-        leads = members.withColumn("order", order).where(F.col("order") <= leading)
-        leads = stored(leads.select("bucket", F.col("place").alias("lead"), F.col("class").alias("lead_class")), "bucket-leads")
-        met = members.join(leads, "bucket").where((F.col("place") > F.col("lead")) & (F.col("class") != F.col("lead_class")))
-        pairs = met.select(F.least("text", "lead.text").alias("a"), F.greatest("text", "lead.text").alias("b")).distinct()
+
+    def signed(bodies: DataFrame, number: int) -> DataFrame:
+        return stored(bodies.select("key", "body").mapInArrow(partial(_sign_batches, idf, number), "key long, copy long, bands array<long>"), "signatures")
+
+    copies = signed(keyed, 0)
+    firsts = copies.groupBy("copy").agg(F.min(F.struct("key", "bands")).alias("first"))
+    firsts = stored(firsts.select("copy", F.col("first.key").alias("text"), F.col("first.bands").alias("bands")), "distinct-texts")
+    texts, bodies, compared = firsts, keyed, None
+    for number in range(len(ROUNDS)):
+        if number:
+            asked = stored(_undecided(members, links), "undecided-texts")
+            if asked.isEmpty():
+                break
+            texts = signed(bodies.join(asked, "key", "left_semi"), number).select(F.col("key").alias("text"), "bands")
+        members = _members(texts)
+        pairs = members.where("text != lead").select(F.least("text", "lead").alias("a"), F.greatest("text", "lead").alias("b")).distinct()
         pairs = stored(pairs.join(compared, ["a", "b"], "left_anti") if compared else pairs, "candidates")
-        # The candidates grow with the corpus, so texts and pairs meet in a shuffle at every size and are never broadcast.
-        asked = members.select(F.col("text").alias("key")).distinct()
-        bodies = stored(bodies.join(asked.hint("merge"), "key", "left_semi").dropDuplicates(["key"]), "candidate-texts").hint("merge")
+        if not number:
+            # The candidates grow with the corpus, so texts and pairs meet in a shuffle at every size and are never broadcast.
+            met = members.select(F.col("text").alias("key")).distinct()
+            bodies = stored(keyed.join(met.hint("merge"), "key", "left_semi").dropDuplicates(["key"]), "candidate-texts").hint("merge")
         both = pairs.join(bodies.select(F.col("key").alias("a"), F.col("body").alias("body_a")), "a").join(bodies.select(F.col("key").alias("b"), F.col("body").alias("body_b")), "b")
         found = stored(both.select("a", "b", "body_a", "body_b").mapInArrow(partial(_similarities, idf), "a long, b long, similarity double"), "similarities")
         compared = compared.union(found) if compared else found
         links = compared.where(F.col("similarity") >= similarity)
-        members = _still_open(members, leads, links)
-        if leading == 1:
-            members = _by_rarest(members, bodies, idf, similarity)
-        leading *= LEADS_GROWTH
-    return signed.select("key", "copy").join(texts.select("copy", "text"), "copy").select("key", "text"), links
+    return copies.select("key", "copy").join(firsts.select("copy", "text"), "copy").select("key", "text"), links
 
 
 def with_duplicate_class(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -15,7 +15,7 @@ A null or empty text has no words; all its signals are 0 and most rules abstain.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,12 +23,12 @@ from pyspark.sql import functions as F
 
 from touchline.llm.common import SPACES, packed, unpacked, words
 
-#: Rules are written to call at most one good text in a thousand bad. Holding the estimates to
-#: that keeps a kind of bad text that only one rule sees from being taken for good text.
-TRUST = 0.999
+#: What is believed of a rule before it has been seen, as votes: good and bad ones on good texts,
+#: then on bad texts. Ten votes of each weigh nothing in a corpus but keep odds finite in a small table.
+PRIOR = (9.8, 0.2, 6.0, 4.0)
 
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_MORE = ("_lines", "_capitals", "_distinct", "_marks", "_closed")
+_MORE = ("_lines", "_letters", "_capitals", "_distinct", "_plain", "_marks", "_closed")
 
 
 def with_signals(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -51,7 +51,7 @@ def with_signals(df: DataFrame, text_col: str = "text") -> DataFrame:
     out = out.withColumn("_starts", F.sort_array(F.flatten(F.filter(twins, lambda t: t.isNotNull()))))
     covered = F.zip_with("_starts", F.slice("_starts", 2, F.size("_starts")), lambda a, b: F.coalesce(F.least(b - a, F.lit(3)), F.lit(3)))
     plain = F.translate(text, SPACES, "")
-    letters = F.regexp_replace(plain, r"[^\p{Lu}]+", "")
+    out = out.withColumn("_letter_text", F.regexp_replace(plain, r"\P{L}+", ""))
     return unpacked(
         out,
         n_words=F.size("_words").cast("long"),
@@ -60,8 +60,10 @@ def with_signals(df: DataFrame, text_col: str = "text") -> DataFrame:
         n_dup_lines=(F.size("_text_lines") - F.size(F.array_distinct("_text_lines"))).cast("long"),
         n_repeat_words=F.coalesce(F.aggregate(covered, F.lit(0), lambda total, x: total + x), F.lit(0)).cast("long"),
         _lines=F.size("_text_lines"),
-        _capitals=F.length(letters),
+        _letters=F.length("_letter_text"),
+        _capitals=F.length(F.regexp_replace("_letter_text", r"\P{Lu}+", "")),
         _distinct=F.size(F.array_distinct("_words")),
+        _plain=F.size(F.filter("_words", lambda x: x.rlike(r"^[\p{L}\p{M}]+[.,;:!?]?$"))),
         _marks=(F.length(text) - F.length(F.translate(text, "!?", ""))),
         _closed=F.size(F.filter("_text_lines", lambda x: x.rlike(r"[.!?:;\"'»”)\]…。]\s*$"))),
     )
@@ -81,6 +83,8 @@ RULES: Mapping[str, Callable[[], Column]] = {
     "length": lambda: _vote(F.col("n_words") >= 50, F.col("n_words") < 3),
     "word_length": lambda: _vote(_share("word_chars", "n_words").between(3.5, 7), (_share("word_chars", "n_words") > 12) & (F.col("n_words") >= 20)),
     "symbols": lambda: _vote(_share("n_symbols", "n_words") < 0.02, (_share("n_symbols", "n_words") > 0.2) & (F.col("n_words") >= 5)),
+    "letters": lambda: _vote(_share("_letters", "word_chars") > 0.9, (_share("_letters", "word_chars") < 0.85) & (F.col("n_words") >= 20)),
+    "plain_words": lambda: _vote(_share("_plain", "n_words") > 0.85, (_share("_plain", "n_words") < 0.7) & (F.col("n_words") >= 20)),
     "repeated_lines": lambda: _vote(_share("n_dup_lines", "_lines") < 0.1, (_share("n_dup_lines", "_lines") > 0.5) & (F.col("_lines") >= 4)),
     "repeated_words": lambda: _vote(_share("n_repeat_words", "n_words") < 0.1, _share("n_repeat_words", "n_words") > 0.5),
     "vocabulary": lambda: _vote(_share("_distinct", "n_words") > 0.4, (_share("_distinct", "n_words") < 0.1) & F.col("n_words").between(50, 5000)),
@@ -106,36 +110,39 @@ def _posterior(votes: tuple[int, ...], model: Reliability) -> float:
     return 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
 
 
-def fit(signals: DataFrame, rounds: int = 200) -> Reliability:
-    """Estimate the rules' reliability from the votes on all rows of ``with_signals``.
+def fit_votes(patterns: Mapping[tuple[int, ...], int], rules: Sequence[str], rounds: int = 500) -> Reliability:
+    """Expectation-maximisation over counted vote patterns (1 good, -1 bad, 0 abstains; one vote per rule).
 
-    Iteration ends when no parameter moves by more than 1e-6, or after
-    ``rounds`` rounds. An empty table gives the starting values.
+    Iteration ends when no parameter moves by more than 1e-6, or after ``rounds`` rounds.
+    Without votes the starting values come back.
     """
-    counted = signals.groupBy(*[rule().alias(name) for name, rule in RULES.items()]).count().collect()
-    patterns = [(tuple(row)[:-1], row["count"]) for row in counted]
-    # A rule starts as one that is hardly ever wrong on good texts but sees few kinds of bad ones.
-    model = Reliability(0.9, dict.fromkeys(RULES, (0.998, 0.85)))
+    start = PRIOR[0] / (PRIOR[0] + PRIOR[1]), PRIOR[2] / (PRIOR[2] + PRIOR[3])
+    model = Reliability(0.9, dict.fromkeys(rules, start))
     for _ in range(rounds if patterns else 0):
         total = good_total = 0.0
-        tallies = [[0.998, 0.002, 0.85, 0.15] for _ in RULES]  # good votes and bad votes on good texts, then on bad ones
-        for votes, n in patterns:
+        tallies = [list(PRIOR) for _ in rules]
+        for votes, n in patterns.items():
             p = _posterior(votes, model)
             total, good_total = total + n, good_total + n * p
             for tally, vote in zip(tallies, votes):
                 if vote:
                     tally[0 if vote > 0 else 1] += n * p
                     tally[2 if vote > 0 else 3] += n * (1 - p)
-        rules = {name: (g / (g + gb), b / (b + bb)) for name, (g, gb, b, bb) in zip(RULES, tallies)}
-        rules = {name: (min(max(a, TRUST), 1 - 1e-6), min(max(b, 1e-6), TRUST)) for name, (a, b) in rules.items()}
-        fitted = Reliability(min(max(good_total / total, 0.01), 0.99), rules)
-        moved = max(abs(fitted.good - model.good), *(abs(x - y) for r in RULES for x, y in zip(fitted.rules[r], model.rules[r])))
+        shares = {name: (g / (g + gb), b / (b + bb)) for name, (g, gb, b, bb) in zip(rules, tallies)}
+        fitted = Reliability(min(max(good_total / total, 0.01), 0.99), shares)
+        moved = max(abs(fitted.good - model.good), *(abs(x - y) for r in rules for x, y in zip(fitted.rules[r], model.rules[r])))
         model = fitted
         if moved < 1e-6:
             break
     return model
 
 
+def fit(signals: DataFrame) -> Reliability:
+    """Estimate the rules' reliability from the votes on all rows of ``with_signals``."""
+    counted = signals.groupBy(*[rule().alias(name) for name, rule in RULES.items()]).count().collect()
+    return fit_votes({tuple(row)[:-1]: row["count"] for row in counted}, list(RULES))
+
+
 def with_verdict(signals: DataFrame, model: Reliability, least: float = 0.5) -> DataFrame:
     """Add ``p_good``, the posterior probability that a text is good, and ``good`` (at least ``least``)."""
     odds = F.lit(math.log(model.good / (1 - model.good)))
