@@ -1,37 +1,44 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host come from the same templates. Each page is reduced to a tree of
-its block elements; runs of like siblings, such as the paragraphs of an article or
-the entries of a menu, count as one slot. All pages of a host are aligned with the
-tree of its first page by simple tree matching. Slots that say the same on every
-page are template, slots that vary hold what is particular to a page.
+Pages of one host come from the same templates. Each page is reduced to the tree of
+its block elements, where like siblings, such as the entries of a menu or the
+paragraphs of an article, make one slot. Siblings then differ in their labels, so
+simple tree matching pairs exactly the slots that are reached by the same labels.
+A slot's key is therefore a hash of its labels from the root on, and all pages of a host
+are aligned at once by counting keys. A block of text that stands in the same slot of
+at least half the pages that have the slot is template. Pages that say the same under
+several addresses count once, so copies are no evidence.
 
 What varies isn't all content: adverts, comments or a footer's date change too.
 So elements that HTML or their class names mark as menus, headers, footers,
 sidebars, notices, adverts, forms or comments are left out as well, and where a
-page marks its article, only that is read. A class name alone never removes the
-main element or most of the text that varies. If nothing is left, as on a host that
-repeats a single page, the marked article counts even where it is constant.
+page marks its article, only that and the parts beside it are read. Neither a class
+name nor a form removes the main element or most of the text that varies. If nothing
+is left, the marked article counts even where it is constant.
 
+All steps go through a page's elements a fixed number of times, whatever their depth.
 A null or empty page has no text. Pages without a host in their URL are aligned
 with each other. Repeated rows give repeated results.
 """
 
 from __future__ import annotations
 
-import json
 import re
+from collections import Counter
 from dataclasses import dataclass, field
-from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from touchline.llm.common import packed, stored, unpacked
 
+#: A block is template where so many pages have it, and this share of those that have its slot.
+LEAST_PAGES, TEMPLATE_SHARE = 3, 0.5
+
 # Elements that end a block of text, elements without an end tag, and elements whose content is no text of the page.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
@@ -41,7 +48,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HIDDEN = frozenset("script style head title noscript template textarea select option button iframe object svg canvas audio video map datalist".split())
 _RAW = frozenset("script style title textarea".split())
 # Elements, class or id words, and roles of page furniture.
-ASIDE = frozenset("nav aside footer form menu dialog fieldset".split())
+ASIDE = frozenset("nav aside footer menu dialog".split())
+_FORMS = frozenset(("form", "fieldset"))
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices "
     "notification alert popup modal overlay newsletter subscribe signup menu nav navbar navigation breadcrumb breadcrumbs sidebar widget widgets "
@@ -56,15 +64,26 @@ _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
 @dataclass(slots=True)
-class Node:
-    tag: str
-    label: str = ""
-    furniture: bool = False
-    named: bool = False  # furniture only by its class, id or role
-    parent: Node | None = None
-    children: list[Node] = field(default_factory=list)
-    texts: list[str] = field(default_factory=list)  # blocks of its own
-    slot: int = -1
+class Page:
+    """Elements in page order, each after the one that holds it, and blocks of text as (element, text)."""
+
+    tags: list[str] = field(default_factory=lambda: ["html"])
+    parents: list[int] = field(default_factory=lambda: [0])
+    slots: list[int] = field(default_factory=lambda: [0])
+    aside: list[bool] = field(default_factory=lambda: [False])
+    named: list[bool] = field(default_factory=lambda: [False])  # furniture unless it holds the content
+    blocks: list[tuple[int, str]] = field(default_factory=list)
+
+    def add(self, tag: str, names: str, parent: int, aside: bool, named: bool) -> int:
+        # Numbers in names, as in post-17, tell pages apart and not slots.
+        label = f"{self.slots[parent]} {tag} {' '.join(sorted(re.sub('[0-9]+', '', names).split()))}"
+        for column, value in ((self.tags, tag), (self.parents, parent), (self.slots, _hash(label)), (self.aside, aside), (self.named, named)):
+            column.append(value)
+        return len(self.tags) - 1
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
 def _is_furniture(name: str) -> bool:
@@ -78,19 +97,20 @@ def _closed(tag: str, rest: str) -> bool:
     return tag == "svg" and rest.endswith("/>")
 
 
-def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
-    """The tree of block elements and the blocks of text in page order, each with its element."""
-    root = at = Node("html", "html")
-    blocks: list[tuple[Node, str]] = []
-    pending: list[str] = []
+def parse(html: str) -> Page:
+    page, at, pending = Page(), 0, []
+    within = Counter()  # open elements by tag
 
     def end_block() -> None:
         if pending:
             text = " ".join(unescape("".join(pending)).split())
             pending.clear()
             if text:
-                blocks.append((at, text))
-                at.texts.append(text)
+                page.blocks.append((at, text))
+
+    def leave() -> int:
+        within[page.tags[at]] -= 1
+        return page.parents[at]
 
     position, skipped, depth = 0, "", 0  # the hidden element being skipped, and how deep it nests
     while m := _TAG.search(html, position):
@@ -117,191 +137,123 @@ def parse(html: str) -> tuple[Node, list[tuple[Node, str]]]:
             pending.append(" ")
         if tag in VOID and tag != "hr":
             continue
+        if closing:
+            if tag in BLOCKS or within[tag]:
+                end_block()
+                while within[tag]:
+                    found = page.tags[at] == tag
+                    at = leave()
+                    if found:
+                        break
+            continue
         names, furniture, hidden = "", False, False
-        if not closing and len(m[3]) > 1:
+        if len(m[3]) > 1:
             for name, value in _NAMED.findall(m[3]):
                 hidden |= name.lower() == "hidden"
                 names += " " + value.strip("\"'")
-            if names:
-                furniture = hidden or any(map(_is_furniture, names.split()))
-        if tag not in BLOCKS and not furniture and not (closing and any(n.tag == tag for n in _upwards(at))):
+            furniture = hidden or any(map(_is_furniture, names.split()))
+        if tag not in BLOCKS and not furniture:
             continue
         end_block()
-        if closing:
-            for node in _upwards(at):
-                if node.tag == tag and node.parent:
-                    at = node.parent
-                    break
-            continue
         if tag in ("html", "body", "hr"):
             continue
         # A paragraph ends where another block begins, a list entry or cell where the next one does.
-        while at.parent and (at.tag == "p" or at.tag == tag and tag in ("li", "dd", "dt", "td", "th", "tr", "option")):
-            at = at.parent
-        child = Node(tag, f"{tag}.{'.'.join(sorted(names.split()))}" if names else tag, tag in ASIDE or furniture and tag not in _ARTICLE, furniture and not hidden and tag not in ASIDE, at)
-        at.children.append(child)
-        at = child
+        while at and (page.tags[at] == "p" or page.tags[at] == tag and tag in ("li", "dd", "dt", "td", "th", "tr")):
+            at = leave()
+        aside = hidden or tag in ASIDE
+        at = page.add(tag, names, at, aside, not aside and (tag in _FORMS or furniture and tag not in _ARTICLE))
+        within[tag] += 1
     if not skipped:
         pending.append(html[position:])
     end_block()
-    return root, blocks
-
-
-def _upwards(node: Node | None):
-    while node:
-        yield node
-        node = node.parent
-
-
-Tree = list  # [label, hash of its texts, subtrees]
-
-
-def slots(root: Node) -> Tree:
-    """The page's slots: like siblings without children make one. Each node learns its slot's number, in preorder."""
-    numbered = 0
-
-    def visit(nodes: list[Node]) -> Tree:
-        nonlocal numbered
-        for node in nodes:
-            node.slot = numbered
-        numbered += 1
-        runs: list[list[Node]] = []
-        for child in nodes[0].children:
-            if runs and not child.children and not runs[-1][-1].children and runs[-1][-1].label == child.label:
-                runs[-1].append(child)
-            else:
-                runs.append([child])
-        texts = "\n".join(text for node in nodes for text in node.texts)
-        digest = int.from_bytes(blake2b(texts.encode("utf-8", "replace"), digest_size=7).digest()) if texts else 0
-        return [nodes[0].label, digest, [visit(run) for run in runs]]
-
-    return visit([root])
-
-
-def _shape(tree: Tree) -> tuple:
-    return tree[0], tuple(map(_shape, tree[2]))
-
-
-def align(page: Tree, other: Tree) -> list[tuple[int, int, int]]:
-    """Matched slots of two trees by simple tree matching: (slot in page, slot in other, hash of the page's text)."""
-
-    def number(tree: Tree, start: int) -> tuple[int, list, int]:
-        """(slot, [(subtree, its own numbering)], next free slot)"""
-        subs, after = [], start + 1
-        for sub in tree[2]:
-            own = number(sub, after)
-            subs.append((sub, own))
-            after = own[2]
-        return start, subs, after
-
-    def match(a: tuple, b: tuple) -> list[tuple[int, int, int]]:
-        (tree_a, own_a), (tree_b, own_b) = a, b
-        if tree_a[0] != tree_b[0]:
-            return []
-        here = [(own_a[0], own_b[0], tree_a[1])]
-        kids_a, kids_b = own_a[1], own_b[1]
-        if len(kids_a) == len(kids_b) and all(x[0][0] == y[0][0] for x, y in zip(kids_a, kids_b)):
-            return here + [pair for x, y in zip(kids_a, kids_b) for pair in match(x, y)]
-        # best[j]: the most matches between the subtrees seen so far and the first j of the other's
-        best: list[list] = [[] for _ in range(len(kids_b) + 1)]
-        for x in kids_a:
-            row: list[list] = [[]]
-            for j, y in enumerate(kids_b):
-                row.append(max(best[j + 1], row[j], best[j] + match(x, y), key=len))
-            best = row
-        return here + best[-1]
-
-    return match((page, number(page, 0)), (other, number(other, 0)))
-
-
-def _keep_content(blocks: list[tuple[Node, str]], template: set[int]) -> None:
-    """Names don't make an element furniture that holds the main element or most of the text that varies."""
-    varying, held, named = 0, {}, {}
-    for node, text in blocks:
-        chain = list(_upwards(node))
-        main = next((i for i, x in enumerate(chain) if x.tag == "main"), len(chain))
-        for above in chain[main:]:
-            above.furniture &= not above.named
-        if node.slot in template or any(x.furniture and not x.named for x in chain):
-            continue
-        varying += len(text)
-        for above in chain:
-            if above.named:
-                held[id(above)], named[id(above)] = held.get(id(above), 0) + len(text), above
-    for key, above in named.items():
-        above.furniture &= 2 * held[key] <= varying
-
-
-def main_text(html: str, reference: Tree | None = None, constant: frozenset[int] = frozenset()) -> str:
-    """Blocks of a page's article, joined by blank lines, without the slots that are constant in the reference."""
-    root, blocks = parse(html)
-    template = {own for own, other, _ in align(slots(root), reference) if other in constant} if constant else set()
-    _keep_content(blocks, template)
-    weight: dict[int, int] = {}
-    articles: dict[int, Node] = {}
-    chains = []
-    for node, text in blocks:
-        chain = list(_upwards(node))
-        chains.append(chain)
-        for i, above in enumerate(chain):
-            if above.tag in _ARTICLE and not any(x.furniture and x.tag != "form" for x in chain[i:]):
-                weight[id(above)] = weight.get(id(above), 0) + len(text)
-                articles[id(above)] = above
-    # Of nested articles with the same text the inner one counts, as it comes first.
-    region = articles[max(weight, key=weight.get)] if weight else None
+    return page
+
+
+def _keys(page: Page) -> list[int]:
+    """What identifies each block on the pages of a host: its slot and its text."""
+    return [_hash(f"{page.slots[node]} {text}") for node, text in page.blocks]
+
+
+def _held(page: Page, own: list[int]) -> list[int]:
+    """Sums over each element and all within it."""
+    sums = list(own)
+    for node in range(len(sums) - 1, 0, -1):
+        sums[page.parents[node]] += sums[node]
+    return sums
+
+
+def _spread(page: Page, own: list[bool]) -> list[bool]:
+    """Whether an element or one around it is marked."""
+    marked = list(own)
+    for node in range(1, len(marked)):
+        marked[node] |= marked[page.parents[node]]
+    return marked
+
+
+def main_text(html: str, constant: frozenset[int] = frozenset()) -> str:
+    """Blocks of a page's article, joined by blank lines, without those whose keys are constant on the host."""
+    page = parse(html)
+    template = [key in constant for key in _keys(page)] if constant else [False] * len(page.blocks)
+    elements = range(len(page.tags))
+    aside = _spread(page, page.aside)
+
+    def lengths(but: list[bool], every: bool = False) -> list[int]:
+        own = [0] * len(elements)
+        for (node, text), fixed in zip(page.blocks, template):
+            if not but[node] and (every or not fixed):
+                own[node] += len(text)
+        return _held(page, own)
+
+    varying, mains = lengths(aside), _held(page, [tag == "main" for tag in page.tags])
+    furniture = _spread(page, [page.aside[i] or page.named[i] and not mains[i] and 2 * varying[i] <= varying[0] for i in elements])
+    weight = lengths(furniture, every=True)
+    articles = [i for i in elements if page.tags[i] in _ARTICLE and not furniture[i] and weight[i]]
+    region = [True] * len(elements)
+    if articles:
+        # Of nested articles with the same text the inner one counts, and with it the article's other parts beside it.
+        best = max(articles, key=lambda i: (weight[i], i))
+        region = _spread(page, [i == best or page.tags[i] == page.tags[best] and page.parents[i] == page.parents[best] for i in elements])
+    else:
+        furniture = _spread(page, [furniture[i] or page.tags[i] == "header" for i in elements])
     kept, fixed = [], []
-    for (node, text), chain in zip(blocks, chains):
-        if region:
-            if not any(x is region for x in chain):
-                continue
-            chain = chain[: next(i for i, x in enumerate(chain) if x is region)]
-        if any(x.furniture or x.tag == "header" and not region for x in chain):
-            continue
-        (fixed if node.slot in template else kept).append(text)
+    for (node, text), constant_here in zip(page.blocks, template):
+        if region[node] and not furniture[node]:
+            (fixed if constant_here else kept).append(text)
     return "\n\n".join(kept or fixed)
 
 
-@F.arrow_udf(T.StringType())
-def _slots(pages: pa.Array) -> pa.Array:
-    return pa.array([json.dumps(slots(parse(page or "")[0]), ensure_ascii=False, separators=(",", ":")) for page in pages.to_pylist()], pa.string())
+_BLOCKS = T.StructType().add("page", T.LongType()).add("slots", T.ArrayType(T.LongType())).add("keys", T.ArrayType(T.LongType()))
 
 
-_MATCHED = T.ArrayType(T.StructType().add("slot", T.IntegerType()).add("text", T.LongType()))
+@F.arrow_udf(_BLOCKS)
+def _blocks(pages: pa.Array) -> pa.Array:
+    """Slots and keys of each page's blocks, and a hash of all it says."""
+    found = []
+    for html in pages:
+        page = parse(html.as_py() or "")
+        keys = _keys(page)
+        distinct = dict(zip(keys, (page.slots[node] for node, _ in page.blocks)))
+        found.append({"page": _hash(",".join(map(str, keys))), "slots": list(distinct.values()), "keys": list(distinct)})
+    return pa.array(found, pa.struct([("page", pa.int64()), ("slots", pa.list_(pa.int64())), ("keys", pa.list_(pa.int64()))]))
 
 
-@F.arrow_udf(_MATCHED)
-def _matched(pages: pa.Array, references: pa.Array) -> pa.Array:
-    found = [[{"slot": other, "text": text} for _, other, text in align(json.loads(a), json.loads(b))] for a, b in zip(pages.to_pylist(), references.to_pylist())]
-    return pa.array(found, pa.list_(pa.struct([("slot", pa.int32()), ("text", pa.int64())])))
+@F.arrow_udf(T.StringType())
+def _main_text(pages: pa.Array, constants: pa.Array) -> pa.Array:
+    return pa.array([main_text(page.as_py() or "", frozenset(constant.as_py() or ())) for page, constant in zip(pages, constants)], pa.string())
 
 
-@F.arrow_udf(T.StringType())
-def _main_text(pages: pa.Array, references: pa.Array, constants: pa.Array) -> pa.Array:
-    trees: dict[str, Tree] = {}
-    texts = []
-    for page, reference, constant in zip(pages.to_pylist(), references.to_pylist(), constants.to_pylist()):
-        if reference and reference not in trees:
-            trees = trees if len(trees) < 1000 else {}
-            trees[reference] = json.loads(reference)
-        texts.append(main_text(page or "", trees.get(reference), frozenset(constant or ())))
-    return pa.array(texts, pa.string())
-
-
-def wrappers(pages: DataFrame, least_pages: int = 3) -> DataFrame:
-    """(host, reference, constant): per host its first page's slots, and the numbers of those that
-    say the same on all pages that have them, ``least_pages`` at least. ``pages`` has host, url and html."""
-    trees = stored(pages.select("host", "url", _slots("html").alias("tree")), "page-slots")
-    references = trees.groupBy(F.col("host").alias("_host")).agg(F.min(F.struct("url", "tree")).alias("first")).select("_host", F.col("first.tree").alias("reference"))
-    references = stored(references, "host-references")
-    matched = trees.join(references, F.col("host") == F.col("_host")).select("host", F.explode(_matched("tree", "reference")).alias("own"))
-    said = matched.groupBy("host", "own.slot").agg(F.count("*").alias("n"), F.min("own.text").alias("low"), F.max("own.text").alias("high"))
-    fixed = said.where((F.col("n") >= least_pages) & (F.col("low") == F.col("high")) & (F.col("low") != 0)).groupBy("host").agg(F.collect_list("slot").alias("constant"))
-    return references.join(fixed, F.col("host") == F.col("_host"), "left").select(F.col("_host").alias("host"), "reference", "constant")
+def wrappers(pages: DataFrame) -> DataFrame:
+    """(host, constant): keys of each host's template blocks, at most twice as many as an average page has. ``pages`` has host and html."""
+    said = stored(pages.select("host", _blocks("html").alias("said")).select("host", "said.*"), "page-blocks").dropDuplicates(["host", "page"])
+    blocks = said.select("host", F.explode(F.arrays_zip("slots", "keys")).alias("block")).groupBy("host", F.col("block.keys").alias("key")).agg(F.count("*").alias("n"), F.first("block.slots").alias("slot"))
+    slots = said.select("host", F.explode(F.array_distinct("slots")).alias("slot")).groupBy("host", "slot").agg(F.count("*").alias("pages"))
+    fixed = blocks.where(F.col("n") >= LEAST_PAGES).join(slots, ["host", "slot"]).where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
+    return fixed.groupBy("host").agg(F.collect_list("key").alias("constant"))
 
 
 def with_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", into: str = "text") -> DataFrame:
     """Add the main text of each page."""
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    induced = stored(wrappers(pages.select(host.alias("host"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))), "wrappers")
+    induced = stored(wrappers(pages.select(host.alias("host"), F.col(html_col).alias("html"))), "wrappers")
     joined = packed(pages, F.col(html_col).alias("html"), host.alias("host")).join(induced, "host", "left")
-    return unpacked(joined, **{into: _main_text("html", "reference", "constant")})
+    return unpacked(joined, **{into: _main_text("html", "constant")})
