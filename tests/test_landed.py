@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from touchline import schemas
+from touchline.plans.coverage import refetch_list
 from touchline.sources import landed as L
 from touchline.sources.tables import read_table
 
@@ -48,6 +49,16 @@ def test_flatten_teams_keeps_rows_with_missing_stadium(spark):
     assert rows["4"]["capacity"] == 100.0 and rows["4"]["season_id"] == 2025
 
 
+def test_texts_that_look_like_objects_give_no_rows(spark):
+    # Made-up bodies: elements are texts, numbers, lists, and one real object whose name looks like an object.
+    body = r'{"data": ["{oops", "{\"id\": 7}", "\u007b}", [{"id": 8}], 9, null, {"id": 10, "name": "{x}"}]}'
+    rows = [(1, "teams", 8, 2025, None, None, 200, body, None), (2, "teams", 9, 2025, None, None, 200, '{"data": ["{oops"]}', None)]
+    df = spark.createDataFrame(rows, schemas.LANDED_RESPONSES)
+    assert [(r["team_id"], r["team_name"]) for r in L.flatten_teams(df).collect()] == [("10", "{x}")]
+    owed = refetch_list(df).where("feed = 'teams'").collect()
+    assert [(r["competition_id"], r["reason"]) for r in owed] == [(9, "empty")]
+
+
 def test_flatten_squads_normalises_loan_and_keeps_empty_dates(spark):
     rows = {r["player_id"]: r for r in L.flatten_squads(landed(spark)).collect()}
     assert {k: v["is_loan"] for k, v in rows.items()} == {"10": 1, "11": 0, "12": 0, "13": 1, "14": None}

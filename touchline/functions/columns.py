@@ -39,7 +39,8 @@ def round_int_sql(col: str) -> str:
 
 
 # Whole dates, and dates with a time of day; casts alone also accept a bare year.
-DATE_FORM = "^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# The end of the text is written as "no character follows", since "$" also matches before a last line break.
+DATE_FORM = "^[0-9]{4}-[0-9]{2}-[0-9]{2}(?![^-]|-)"
 KICKOFF_FORM = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}"
 
 

@@ -18,12 +18,14 @@ from touchline import schemas
 from touchline.functions.columns import DEFAULT_AS_OF, DEFAULT_LOADED_AT
 from touchline.operators import merge, sketches
 from touchline.plans import (
+    calendar,
     coverage,
     history,
     incremental,
     match_reports,
     pipeline,
     predictor,
+    preview,
     quality,
     ratings,
     squad_reports,
@@ -564,6 +566,26 @@ def fixture_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return coverage.fixture_check(_read(spark, source_dir, "landed_responses"), _read(spark, source_dir, "raw_matches"))
 
 
+def payload_paths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fields and JSON types that the feeds really send, to notice when they change."""
+    return preview.payload_paths(_read(spark, source_dir, "landed_responses"))
+
+
+def load_preview(spark: SparkSession, source_dir: str, loaded_at: str | datetime = DEFAULT_LOADED_AT) -> DataFrame:
+    """Matches that the next load would add or change; nothing is written."""
+    return preview.load_preview(_read(spark, source_dir, "landed_responses"), _read(spark, source_dir, "raw_matches"), loaded_at)
+
+
+def fixture_congestion(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each team's matches in the week before every match, and its hours of rest."""
+    return calendar.fixture_congestion(_stg_matches(spark, source_dir))
+
+
+def squad_at_kickoff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The squad that each side had when its match kicked off."""
+    return calendar.squad_at_kickoff(_stg_matches(spark, source_dir), _read(spark, source_dir, "raw_players"))
+
+
 def matches_current_merge(spark: SparkSession, source_dir: str, batches: int = 3) -> DataFrame:
     """Current-state matches table kept by merging loads into a stored table."""
     store = merge.VersionedStore(spark, f"{run_dir(spark, 'matches-merge')}/current_matches", schemas.RAW_MATCHES)

@@ -25,9 +25,9 @@ def refetch_list(landed: DataFrame, most_weeks: int = 38) -> DataFrame:
     if it is usable and lists at least one object.
     """
     sent = L.parse_envelope(landed.where(F.col("feed").isin("teams", "squad", "matches")))
-    listed = F.from_json(F.when(F.col("feed") == "squad", F.col("envelope.players")).otherwise(F.col("envelope.data")), "array<string>")
+    listed = L.objects(F.when(F.col("feed") == "squad", F.col("envelope.players")).otherwise(F.col("envelope.data")))
     usable = F.col("reason").isNull()
-    served = usable & F.coalesce(F.exists(listed, lambda item: F.ltrim(item).startswith("{")), F.lit(False))
+    served = usable & F.coalesce(F.size(listed) > 0, F.lit(False))
     answers = sent.select(*REQUEST, F.lit(1).alias("attempt"), usable.alias("usable"), served.alias("served"), "fetched_at")
 
     leagues = landed.groupBy(*LEAGUE).agg(F.max(F.when(F.col("feed") == "matches", F.col("matchweek"))).alias("last_week"))

@@ -6,8 +6,8 @@ object. Parsing happens in two steps, both with declared schemas:
 1. The envelope is read with every top-level field as text, so only a
    syntactically broken body (truncated, HTML, an array or a scalar) is
    marked corrupt; a usable body whose fields are odd still yields rows.
-2. The record array is read as an array of texts, non-object elements are
-   dropped, and each element is parsed with leaves read as text and typed
+2. The record array is read as an array of texts, elements that are no objects
+   are dropped, and each one left is parsed with leaves read as text and typed
    afterwards with ``try_cast``; ids that arrive as JSON numbers become their
    integer digits.
 
@@ -91,13 +91,22 @@ def loan_flag(c: Column) -> Column:
     return F.when(v.isin("true", "1", "1.0"), 1).when(v.isin("false", "0", "0.0"), 0).cast("int")
 
 
+def objects(text: Column) -> Column:
+    """The objects in a JSON array, each as text; other elements are left out.
+
+    Read as texts, an object and a text that looks like one are the same. So where
+    the array holds a text that begins like an object, the elements' types are looked up.
+    """
+    items = F.from_json(text, "array<string>")
+    are_objects = F.transform(F.try_parse_json(text).cast("array<variant>"), lambda item: F.schema_of_variant(item).startswith("OBJECT"))
+    typed = F.filter(F.zip_with(items, are_objects, lambda item, is_object: F.when(is_object, item)), lambda item: item.isNotNull())
+    return F.when(F.contains(text, F.lit('"{')), typed).otherwise(F.filter(items, lambda item: item.startswith("{")))
+
+
 def _elements(payloads: DataFrame, field: str, element_schema: str) -> DataFrame:
     """One row per object element of the array held in envelope field ``field``."""
-    items = F.from_json(F.col(f"envelope.{field}"), "array<string>")
-    exploded = payloads.select("*", F.explode(items).alias("_item"))
-    return exploded.where(F.ltrim(F.col("_item")).startswith("{")).withColumn(
-        "e", F.from_json(F.col("_item"), element_schema)
-    ).withColumn("numbers", F.from_json(F.col("_item"), NUMERIC_IDS))
+    exploded = payloads.select("*", F.explode(objects(F.col(f"envelope.{field}"))).alias("_item"))
+    return exploded.withColumn("e", F.from_json(F.col("_item"), element_schema)).withColumn("numbers", F.from_json(F.col("_item"), NUMERIC_IDS))
 
 
 def flatten_teams(landed: DataFrame, loaded_at: str | datetime | None = DEFAULT_LOADED_AT) -> DataFrame:
