@@ -20,6 +20,7 @@ from touchline.operators import merge, sketches
 from touchline.plans import (
     calendar,
     coverage,
+    goal_model,
     history,
     incremental,
     match_reports,
@@ -566,6 +567,11 @@ def fixture_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return coverage.fixture_check(_read(spark, source_dir, "landed_responses"), _read(spark, source_dir, "raw_matches"))
 
 
+def goal_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Attack and defence strength of every team per season, fitted to all scorelines."""
+    return goal_model.goal_ratings(_outcomes(spark, source_dir))
+
+
 def payload_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fields and JSON types that the feeds really send, to notice when they change."""
     return preview.payload_paths(_read(spark, source_dir, "landed_responses"))
