@@ -55,14 +55,14 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents with their shard and their place in it, along a curve through source, language and size."""
-    # Only narrow rows are ordered; the documents are shuffled once, to join their places. Rows with one key are equal.
-    size = F.octet_length(F.coalesce("text", F.lit("")))
-    keyed = packed(docs, "source", "lang", size.alias("size"), F.xxhash64(*docs.columns).alias("_key"))
-    narrow = stored(keyed.drop("row"), "document-places")
-    sharded = hilbert.with_shards(hilbert.with_curve_place(narrow, ["source", "lang"], ["size"]), F.col("_key"))
-    nth = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    places = sharded.select("_key", "curve_place", "shard", "slot").withColumn("_nth", nth)
-    return unpacked(keyed.select("row", "_key", nth.alias("_nth")).join(places, ["_key", "_nth"]), curve_place="curve_place", shard="shard", slot="slot")
+    # Rows get a number first, so that only narrow rows are ordered and the documents are shuffled once, to join their
+    # places. Those grow with the documents, so they are never broadcast.
+    numbered = stored(packed(docs, F.xxhash64(*docs.columns).alias("_order"), F.monotonically_increasing_id().alias("_row")), "numbered-documents")
+    size = F.octet_length(F.coalesce("row.text", F.lit(""))).alias("size")
+    narrow = stored(numbered.select("_row", "_order", "row.source", "row.lang", size), "document-places")
+    sharded = hilbert.with_shards(hilbert.with_curve_place(narrow, ["source", "lang"], ["size"]), F.col("_order"))
+    places = stored(sharded.select("_row", "curve_place", "shard", "slot"), "places")
+    return unpacked(numbered.select("row", "_row").join(places.hint("merge"), "_row"), curve_place="curve_place", shard="shard", slot="slot")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
