@@ -137,7 +137,9 @@ def brute_force_elo(outcomes):
             rh, ra = rating.get(h, 1500.0), rating.get(a, 1500.0)
             e = 1 / (1 + 10 ** ((ra - rh) / 400))
             s = {"W": 1.0, "D": 0.5, "L": 0.0}[r["home_team_status"]]
-            rating[h], rating[a] = rh + 20 * (s - e), ra - 20 * (s - e)
+            if h != a:
+                rating[h], rating[a] = rh + 20 * (s - e), ra - 20 * (s - e)
+            rating.setdefault(h, 1500.0)
             played[h] += 1
             played[a] += 1
         for t in rating:
@@ -158,6 +160,12 @@ def test_elo_matches_brute_force_and_sums(spark, data_dir):
         assert math.isclose(sum(teams), 1500 * len(teams), abs_tol=1e-6)
 
 
+def test_elo_of_a_team_against_itself_stays(spark):
+    row = ("1", "m", datetime(2025, 8, 1), 1, "a", "a", "W")
+    outcomes = spark.createDataFrame([row], "season_id string, match_id string, kickoff_at timestamp_ntz, matchweek int, home_team_id string, away_team_id string, home_team_status string")
+    assert [r["rating"] for r in ratings.elo_ratings(outcomes).collect()] == [1500.0]
+
+
 def test_predictor_probabilities_add_up(spark, data_dir):
     for r in jobs.result_predictor(spark, f"{data_dir}/{SMALL}").collect():
         assert math.isclose(r["p_home"] + r["p_draw"] + r["p_away"], 1.0, abs_tol=1e-6)
@@ -201,7 +209,9 @@ def test_rating_trend_matches_brute_force(spark, data_dir):
             rh, ra = rating.get(h, 1500.0), rating.get(a, 1500.0)
             e = 1 / (1 + 10 ** ((ra - rh) / 400))
             s = {"W": 1.0, "D": 0.5, "L": 0.0}[r["home_team_status"]]
-            rating[h], rating[a] = rh + 20 * (s - e), ra - 20 * (s - e)
+            if h != a:
+                rating[h], rating[a] = rh + 20 * (s - e), ra - 20 * (s - e)
+            rating.setdefault(h, 1500.0)
             for t in (h, a):
                 want[(season, t, r["matchweek"])] = rating[t]
                 counts[(season, t, r["matchweek"])] += 1
@@ -254,6 +264,19 @@ def test_runs_go_on_with_the_same_tables(spark, data_dir):
     assert len(spark.catalog.listDatabases()) == databases
 
 
+def test_later_history_is_copied_once(spark, data_dir):
+    from touchline.plans import pipeline
+
+    history = read_table(spark, f"{data_dir}/odd", "raw_matches")
+    layers = pipeline.create_layers(spark, run_dir(spark, "later-history-test"))
+    name = f"{layers['raw']}.raw_matches"
+    some = history.where("season_id < 2025 OR match_id IS NULL OR match_id % 3 > 0")
+    assert 0 < some.count() < history.count()
+    for source in (some, history, history, history.union(history.limit(1))):
+        pipeline.seed_raw(spark, layers["raw"], {"raw_matches": source})
+        assert rows(spark.table(name).select(*history.columns)) == rows(source)
+
+
 def test_scheduled_refresh_adds_the_same_rows_each_run(spark, data_dir):
     path = f"{data_dir}/{SMALL}"
     sizes = {(str(r["loaded_at"])[:10], r["table_name"]): (r["rows_before"], r["rows_after"]) for r in jobs.scheduled_refresh(spark, path).collect()}

@@ -20,9 +20,11 @@ from touchline.operators import merge, sketches
 from touchline.plans import (
     calendar,
     coverage,
+    forecast,
     goal_model,
     history,
     incremental,
+    leagues,
     match_reports,
     pipeline,
     predictor,
@@ -572,6 +574,26 @@ def goal_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     return goal_model.goal_ratings(_outcomes(spark, source_dir))
 
 
+def season_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every team's expected points and its chances of finishing its league first or last."""
+    return forecast.season_forecast(_stg_matches(spark, source_dir))
+
+
+def forecast_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How good forecasts of every past matchweek would have been, beside plain result frequencies."""
+    return forecast.forecast_backtest(_outcomes(spark, source_dir))
+
+
+def match_competitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """League and competition of every current match, which the stored matches don't name."""
+    return leagues.match_competitions(_read(spark, source_dir, "landed_responses"), _stg_matches(spark, source_dir))
+
+
+def title_decided(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each league's title was out of every other team's reach, and whose it was."""
+    return leagues.title_decided(_stg_matches(spark, source_dir))
+
+
 def payload_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fields and JSON types that the feeds really send, to notice when they change."""
     return preview.payload_paths(_read(spark, source_dir, "landed_responses"))

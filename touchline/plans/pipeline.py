@@ -11,6 +11,8 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +52,36 @@ def lasting_layers(spark: SparkSession, source_dir: str) -> dict[str, str]:
     return create_layers(spark, run_dir(spark, "league"), owner)
 
 
+def _aside(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written to a folder of their own, so that the tables they come from can change meanwhile."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def seed_raw(spark: SparkSession, layer: str, raws: dict[str, DataFrame]) -> None:
-    """Copy existing history into those raw tables that the layer does not have yet."""
+    """Bring the layer's raw tables up to date with existing history.
+
+    The first time they are copied whole. What each load held is recorded, so later runs add
+    only the rows of loads that are new or have grown, compared with the table's own rows of
+    these loads; a run that was cut short is thus made good by the next.
+    """
+    record = f"{layer}.copied_loads"
     for table, df in raws.items():
-        if not table_exists(spark, f"{layer}.{table}"):
-            load_table(align(df, schemas.RAW_SCHEMAS[table]), f"{layer}.{table}", "fail", RAW_PARTITIONING)
+        name, history = f"{layer}.{table}", align(df, schemas.RAW_SCHEMAS[table])
+        contents = [F.count("*").alias("n_rows"), F.sum(F.xxhash64(*history.columns).cast("decimal(38,0)")).alias("digest")]
+        loads = history.groupBy("loaded_at").agg(*contents).select(F.lit(table).alias("table_name"), "loaded_at", "n_rows", "digest")
+        if table_exists(spark, record):
+            copied = spark.table(record)
+            loads = loads.join(copied, reduce(and_, [loads[c].eqNullSafe(copied[c]) for c in copied.columns]), "left_anti")
+        loads = _aside(loads, "later-loads")
+        if not table_exists(spark, name):
+            load_table(history, name, "fail", RAW_PARTITIONING)
+        elif not loads.isEmpty():
+            fresh, held = (rows.join(loads.select(F.col("loaded_at").alias("_load")), F.col("loaded_at").eqNullSafe(F.col("_load")), "left_semi") for rows in (history, spark.table(name).select(*history.columns)))
+            load_table(_aside(fresh.exceptAll(held), "later-history"), name, "append", RAW_PARTITIONING)
+        if not loads.isEmpty():
+            load_table(loads, record, "append")
 
 
 def ingest_run(

@@ -44,7 +44,8 @@ def _updates(ordered: pd.DataFrame):
         rh, ra = ratings.get(home, START), ratings.get(away, START)
         expected = 1.0 / (1.0 + 10.0 ** ((ra - rh) / 400.0))
         delta = K * (score[result] - expected)
-        ratings[home], ratings[away] = rh + delta, ra - delta
+        ratings[home] = rh + delta
+        ratings[away] = ratings.get(away, START) - delta  # of a team against itself, nothing stays
         yield step, home, away, ratings[home], ratings[away]
 
 
