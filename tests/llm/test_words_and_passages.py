@@ -4,7 +4,10 @@ import random
 import re
 from collections import Counter
 
-from touchline.llm.repeated_spans import WINDOW, without_repeated_spans
+import numpy as np
+
+from touchline.llm import wordhash
+from touchline.llm.repeated_spans import WINDOW, _stretches, without_repeated_spans
 
 
 def _expected(texts):
@@ -48,3 +51,11 @@ def test_repeated_rows_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, long), (1, long), (None, "short"), (1, "other text")], "doc_id long, text string")
     assert sorted(r.n_removed for r in without_repeated_spans(docs).collect()) == [0, 0, 40, 40]
     assert without_repeated_spans(docs.limit(0)).count() == 0
+
+
+def test_second_hashes_tell_apart_what_the_first_do_not():
+    base = wordhash._WORD_BASE
+    words = np.array([5, 9, 5 + base, 8], dtype=np.uint64)  # 5 + 9 * base = (5 + base) + 8 * base
+    starts = np.array([0, 2])
+    (one, other), (proof, other_proof) = (stretches.between(starts, starts + 2) for stretches in _stretches(words))
+    assert one == other and proof != other_proof

@@ -13,7 +13,8 @@ Kinds found, each leftmost first and without overlaps within its kind:
 * ``card``: 12 to 19 digits, single blanks or hyphens between them, passing Luhn
 * ``phone``: a plus sign and 9 to 15 digits with the usual separators
 * ``login``: user information within a URL, as in ``https://user:word@host``
-* ``account``: the number that follows an identifier cue, however that is capitalised
+* ``account``: the number that follows an identifier cue, however that is capitalised. It has 6 to 34
+  characters in groups that each hold a digit; years are none, and an IBAN must pass its check sum
 
 A value that fails its check is dropped as a whole and is not searched again.
 A null or empty text has no spans. Offsets count code points; ends are exclusive.
@@ -44,7 +45,10 @@ _IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[^\s/?#@:]++(?::[^\s/?#@]*+)?(?=@[A-Za-z0-9-])")
-_ACCOUNT = re.compile(r"(?i:(?: (?:number|no\.?|id))?)[ ]?[:#=]?[ ]?([A-Z]{0,2}[0-9](?:[ -]?[0-9A-Z]){5,33})(?![0-9A-Za-z])")
+_ACCOUNT = re.compile(r"(?i:(?: (?:number|no\.?|id))?)[ ]?[:#=]?[ ]?([A-Z]{0,2}[0-9][0-9A-Z]*+(?:[ -][A-Z]*+[0-9][0-9A-Z]*+)*+)(?![0-9A-Za-z])")
+_GROUP = re.compile(r"[0-9A-Z]+")
+_YEARS = re.compile(r"(?:19|20)[0-9]{2}(?:[ -](?:19|20)[0-9]{2})*")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}[0-9A-Z]{11,30}")
 
 
 def _automaton() -> ahocorasick.Automaton:
@@ -82,6 +86,20 @@ def _byte(number: str) -> bool:
     return len(number) <= 3 and int(number) <= 255
 
 
+def account_length(value: str) -> int:
+    """How much of the groups read after a cue is an identifier: all, an IBAN at their beginning, or nothing."""
+    joined, ends = "", []
+    for group in _GROUP.finditer(value):
+        joined += group[0]
+        if len(joined) > 34:
+            break
+        ends.append((len(joined), group.end()))
+    if value[:2].isalpha() and value[2:4].isdigit() and len(joined) >= 15:
+        ibans = (end for length, end in reversed(ends) if _IBAN.fullmatch(joined, 0, length) and int("".join(str(int(c, 36)) for c in joined[4:length] + joined[:4])) % 97 == 1)
+        return next(ibans, 0)
+    return len(value) if 6 <= len(joined) <= 34 and not _YEARS.fullmatch(value) else 0
+
+
 def find_spans(text: str) -> list[tuple[str, int, int]]:
     """All (kind, start, end) of one text, by start and then by the order of ``KINDS``."""
     found = []
@@ -119,7 +137,8 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
                 found.append(("login", m.start(), m.end()))
         elif last + 1 >= done["account"] and not (at and text[at - 1].isalnum()) and (m := _ACCOUNT.match(text, last + 1)):
             done["account"] = m.end()
-            found.append(("account", m.start(1), m.end(1)))
+            if length := account_length(m[1]):
+                found.append(("account", m.start(1), m.start(1) + length))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

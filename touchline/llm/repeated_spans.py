@@ -14,8 +14,8 @@ mostly share it and form one path. Two equal windows always have equal seeds, so
 
 Words are runs of characters other than space and the ASCII controls tab to
 carriage return, unchanged. Null texts have none; texts shorter than a window
-repeat nothing. A repeated row is another document. Windows are compared by
-64-bit hashes.
+repeat nothing. A repeated row is another document. Paths and windows count as equal
+when two independent 64-bit hashes of the words at their places agree.
 """
 
 from __future__ import annotations
@@ -33,7 +33,9 @@ from touchline.llm.common import row_key, stored
 WINDOW, SEED = 35, 12
 _SEEDS = WINDOW - SEED + 1  # in a window
 
-PATHS = "key long, seed long, path long, first int, last int"
+PATHS = "key long, seed long, path long, proof long, first int, last int"
+
+_PROOF = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def _smallest_seed(seeds: np.ndarray, count: int) -> np.ndarray:
@@ -54,18 +56,23 @@ def _smallest_seed(seeds: np.ndarray, count: int) -> np.ndarray:
     return least(_SEEDS - width, seeds, places)[1][:count]
 
 
-def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[wh.Stretches, np.ndarray, np.ndarray, np.ndarray]:
+def _stretches(words: np.ndarray) -> tuple[wh.Stretches, wh.Stretches]:
+    """Hashes of stretches of words, and second ones that are independent of them."""
+    return wh.Stretches(words), wh.Stretches(wh.mix(words ^ _PROOF))
+
+
+def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[tuple[wh.Stretches, wh.Stretches], np.ndarray, np.ndarray, np.ndarray]:
     """Word stretches, first words, rows, and the words at which a whole window starts."""
     starts, ends, first = wh.word_spans(data, offsets)
     rows = wh.rows_of(first)
     count = max(len(rows) - WINDOW + 1, 0)
-    return wh.Stretches(wh.word_hashes(data, starts, ends)), first, rows, np.flatnonzero(rows[:count] == rows[len(rows) - count :])
+    return _stretches(wh.word_hashes(data, starts, ends)), first, rows, np.flatnonzero(rows[:count] == rows[len(rows) - count :])
 
 
 def _path_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin, _, data, offsets in wh.chunks(batch.column(1)):
-            stretches, first, rows, at = _windows(data, offsets)
+            (stretches, proofs), first, rows, at = _windows(data, offsets)
             if not len(at):
                 continue
             seeds = stretches.windows(SEED)
@@ -78,10 +85,11 @@ def _path_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     batch.column(0).take(pa.array(row + begin)),
                     pa.array(seeds[own[new]].view(np.int64)),
                     pa.array(stretches.between(heads, lasts + WINDOW).view(np.int64)),
+                    pa.array(proofs.between(heads, lasts + WINDOW).view(np.int64)),
                     pa.array((heads - first[row]).astype(np.int32)),
                     pa.array((lasts - first[row]).astype(np.int32)),
                 ],
-                names=["key", "seed", "path", "first", "last"],
+                names=["key", "seed", "path", "proof", "first", "last"],
             )
 
 
@@ -104,14 +112,13 @@ def _branch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ranges = _numbers(batch.column(2))
         for begin, end, data, offsets in wh.chunks(batch.column(1)):
             starts, ends, first = wh.word_spans(data, offsets)
-            windows = wh.Stretches(wh.word_hashes(data, starts, ends)).windows(WINDOW)
+            hashes = _stretches(wh.word_hashes(data, starts, ends))
             places = [_spread(next(ranges)) for _ in range(begin, end)]
             row = np.repeat(np.arange(end - begin), [len(p) for p in places])
             place = np.concatenate(places).astype(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row + begin)), pa.array(windows[first[row] + place].view(np.int64)), pa.array(place.astype(np.int32))],
-                names=["key", "window", "place"],
-            )
+            at = first[row] + place
+            window, proof = (pa.array(stretches.between(at, at + WINDOW).view(np.int64)) for stretches in hashes)
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + begin)), window, proof, pa.array(place.astype(np.int32))], names=["key", "window", "proof", "place"])
 
 
 def _kept_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,18 +150,21 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # Counts are stored before they are joined, so that Spark can split a join whose one seed or path holds many rows.
     seeds = stored(paths.groupBy("seed").count().where("count > 1").select("seed"), "repeated-seeds")
     shared = stored(paths.join(seeds, "seed"), "shared-paths")
-    whole = stored(shared.groupBy("path").count().where("count > 1").select("path", F.lit(True).alias("whole")), "repeated-paths")
+    path, window = ["path", "proof"], ["window", "proof"]
+    whole = stored(shared.groupBy(*path).count().where("count > 1").select(*path, F.lit(True).alias("whole")), "repeated-paths")
     packed = F.shiftleft(F.col("first").cast("long"), 32).bitwiseOR(F.col("last").cast("long"))
-    known = shared.join(whole, "path", "left").select("key", "seed", "path", packed.alias("range"), F.coalesce("whole", F.lit(False)).alias("whole"))
+    known = shared.join(whole, path, "left").select("key", "seed", *path, packed.alias("range"), F.coalesce("whole", F.lit(False)).alias("whole"))
     known = stored(known, "known-paths")
     branching = known.where(~F.col("whole"))
     # A branching path may repeat a part of a path that is whole elsewhere; one copy of that is enough to compare with.
-    beside = known.where("whole").join(branching.select("seed").distinct(), "seed", "left_semi").groupBy("path").agg(F.min(F.struct("key", "range")).alias("one"))
+    # A path has one seed, so its copies are reduced to one before seeds meet.
+    copies = known.where("whole").groupBy(*path).agg(F.min(F.struct("key", "range")).alias("one"), F.min("seed").alias("seed"))
+    beside = copies.join(branching.select("seed").distinct(), "seed", "left_semi")
     compared = branching.select("key", "range").union(beside.select("one.key", "one.range")).groupBy("key").agg(F.collect_set("range").alias("ranges"))
-    windows = stored(keyed.join(compared, "key").mapInArrow(_branch_batches, "key long, window long, place int"), "branching-windows")
-    twice = stored(windows.groupBy("window").count().where("count > 1").select("window"), "repeated-windows")
+    windows = stored(keyed.join(compared, "key").mapInArrow(_branch_batches, "key long, window long, proof long, place int"), "branching-windows")
+    twice = stored(windows.groupBy(*window).count().where("count > 1").select(*window), "repeated-windows")
     place = F.col("place").cast("long")
-    single = windows.join(twice, "window", "left_semi").select("key", F.shiftleft(place, 32).bitwiseOR(place).alias("range"))
+    single = windows.join(twice, window, "left_semi").select("key", F.shiftleft(place, 32).bitwiseOR(place).alias("range"))
     return known.where("whole").select("key", "range").union(single).groupBy("key").agg(F.collect_set("range").alias("ranges"))
 
 
