@@ -2,14 +2,18 @@
 
 import tempfile
 from collections import Counter
+from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
-from touchline import schemas
+import compare
+from touchline import reference_sql, schemas
 from touchline.plans import staging, standings
 from touchline.session import run_dir
 from touchline.sources.tables import read_table
-from touchline.streaming import live
+from touchline.streaming import live, silence
 
 
 def rows(df):
@@ -63,3 +67,31 @@ def test_streamed_ingest_over_parts_appends_each_payload_once(spark, data_dir):
     got = ingest.appended_rows(spark, root).drop("loaded_at")
     assert rows(got) == rows(L.flatten_matches(landed).drop("loaded_at"))
     assert rows(ingest.rejected(spark, root)) == rows(L.payload_quarantine(landed))
+
+
+def test_silences_do_not_depend_on_the_order_of_arrival(spark, data_dir):
+    root = run_dir(spark, "silence-test")
+    for folder in arrive_in_parts(data_dir, 3):
+        silence.run_silence_alerts(spark, folder, root, max_files_per_trigger=1)
+    _, want = compare.rows_of_duck(compare.duck(f"{data_dir}/odd"), reference_sql.statement("silent_matches"))
+    assert want and Counter(compare.rows_of_spark(silence.silent_matches(spark, root))) == Counter(want)
+
+
+def test_a_late_update_takes_an_alert_back(spark):
+    """Updates of two made-up matches: the second only shows how late it is."""
+    folder, root = tempfile.mkdtemp(prefix="late-arrivals-"), run_dir(spark, "silence-test")
+
+    def arrive(*updates):
+        told = [(match, 2025, status, datetime(2025, 8, 1, 15, minute) if minute is not None else None) for match, status, minute in updates]
+        rows_in = spark.createDataFrame(told, "match_id string, season_id long, status string, loaded_at timestamp_ntz")
+        full = rows_in.select(*[(F.col(f.name) if f.name in rows_in.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.RAW_MATCHES])
+        pq.write_table(full.toArrow(), f"{folder}/raw_matches_{len(list(Path(folder).glob('*.parquet')))}.parquet")
+        silence.run_silence_alerts(spark, folder, root, silence_minutes=10)
+        return {(r.match_id, r.silent_since.minute, r.status, r.resumed_at and r.resumed_at.minute) for r in silence.silent_matches(spark, root).collect()}
+
+    assert arrive(("a", "FirstHalf", 0), ("a", "FirstHalf", 10), ("a", None, None), ("b", "PreMatch", 20)) == set()
+    assert arrive(("b", "PreMatch", 21)) == {("a", 10, "FirstHalf", None)}
+    assert arrive(("a", "SecondHalf", 31)) == {("a", 10, "FirstHalf", 31)}
+    assert arrive(("a", "HalfTime", 20), ("a", "HalfTime", 20)) == {("a", 20, "HalfTime", 31)}
+    assert arrive(("a", "HalfTime", 21)) == set()
+    assert arrive(("b", "FullTime", 50)) == {("a", 31, "SecondHalf", None)}

@@ -31,6 +31,7 @@ from touchline.plans import (
     preview,
     quality,
     ratings,
+    rollback,
     squad_reports,
     staging,
     standings,
@@ -39,7 +40,7 @@ from touchline.session import apply_required_conf, run_dir, shared_dir
 from touchline.sources import landed as L
 from touchline.sources import tables
 from touchline.streaming import ingest as stream_ingest
-from touchline.streaming import live
+from touchline.streaming import live, silence
 
 RAW_TABLES = ("raw_teams", "raw_players", "raw_matches")
 
@@ -559,6 +560,13 @@ def scheduled_refresh(
     return pipeline.scheduled_refresh(spark, scoped, layers, stamps)
 
 
+def load_rollback(spark: SparkSession, source_dir: str, bad_from: str = "2025-12-01 00:00:00", bad_until: str = "2026-01-01 00:00:00") -> DataFrame:
+    """Faulty loads taken out of tables that begin with the given history; the keys whose current data changed."""
+    layers = pipeline.create_layers(spark, run_dir(spark, "rollback"))
+    pipeline.seed_raw(spark, layers["raw"], _raws(spark, source_dir))
+    return rollback.load_rollback(spark, layers, bad_from, bad_until)
+
+
 def refetch_list(spark: SparkSession, source_dir: str) -> DataFrame:
     """Requests to send again, because no response to them brought any rows."""
     return coverage.refetch_list(_read(spark, source_dir, "landed_responses"))
@@ -653,6 +661,14 @@ def live_standings(spark: SparkSession, source_dir: str) -> DataFrame:
     return live.live_standings(spark, root)
 
 
+def silent_matches(spark: SparkSession, source_dir: str, silence_minutes: int = 30) -> DataFrame:
+    """Matches under way that stopped sending updates, found while raw rows arrive as a stream."""
+    apply_required_conf(spark)
+    root = run_dir(spark, "silences")
+    silence.run_silence_alerts(spark, source_dir, root, silence_minutes)
+    return silence.silent_matches(spark, root)
+
+
 # ---- building blocks, each runnable on its own ------------------------------
 
 def json_payload_scan(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def lasting_layers(spark: SparkSession, source_dir: str) -> dict[str, str]:
     return create_layers(spark, run_dir(spark, "league"), owner)
 
 
-def _aside(df: DataFrame, purpose: str) -> DataFrame:
+def aside(df: DataFrame, purpose: str) -> DataFrame:
     """The rows written to a folder of their own, so that the tables they come from can change meanwhile."""
     path = run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
@@ -74,12 +74,12 @@ def seed_raw(spark: SparkSession, layer: str, raws: dict[str, DataFrame]) -> Non
         if table_exists(spark, record):
             copied = spark.table(record)
             loads = loads.join(copied, reduce(and_, [loads[c].eqNullSafe(copied[c]) for c in copied.columns]), "left_anti")
-        loads = _aside(loads, "later-loads")
+        loads = aside(loads, "later-loads")
         if not table_exists(spark, name):
             load_table(history, name, "fail", RAW_PARTITIONING)
         elif not loads.isEmpty():
             fresh, held = (rows.join(loads.select(F.col("loaded_at").alias("_load")), F.col("loaded_at").eqNullSafe(F.col("_load")), "left_semi") for rows in (history, spark.table(name).select(*history.columns)))
-            load_table(_aside(fresh.exceptAll(held), "later-history"), name, "append", RAW_PARTITIONING)
+            load_table(aside(fresh.exceptAll(held), "later-history"), name, "append", RAW_PARTITIONING)
         if not loads.isEmpty():
             load_table(loads, record, "append")
 
