@@ -115,11 +115,17 @@ def phrase_matches(docs: DataFrame, items: DataFrame, length: int = 10, near: bo
 
 
 def contamination(docs: DataFrame, items: DataFrame, length: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with ``n_words``, ``n_hit`` (words inside an exact match) and ``hit_items`` (sorted ids)."""
-    hits = phrase_matches(docs, items, length, id_col=id_col, text_col=text_col)
+    """``docs`` with ``n_words``, ``n_hit`` (words inside an exact match), ``hit_items`` (sorted ids) and ``near_items``:
+    other items of which all words of a phrase stand close together, such as a passage with its words in another order."""
+    hits = phrase_matches(docs, items, length, near=True, id_col=id_col, text_col=text_col)
+
+    def ids(of: Column) -> Column:
+        return F.array_distinct(F.flatten(F.collect_set(F.when(of, F.col("items")))))
+
     found = hits.groupBy("key").agg(
-        F.sort_array(F.collect_set(F.struct("start", (F.col("start") + F.col("n")).alias("end")))).alias("places"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("hit_items"),
+        F.sort_array(F.collect_set(F.when(F.col("exact"), F.struct("start", (F.col("start") + F.col("n")).alias("end"))))).alias("places"),
+        F.array_sort(ids(F.col("exact"))).alias("hit_items"),
+        ids(~F.col("exact")).alias("close_items"),
     )
     # Matches overlap; each word counts once.
     merged = F.aggregate(
@@ -127,8 +133,8 @@ def contamination(docs: DataFrame, items: DataFrame, length: int = 10, id_col: s
         F.struct(F.lit(0).alias("end"), F.lit(0).alias("total")),
         lambda seen, p: F.struct(F.greatest(seen["end"], p["end"]).alias("end"), (seen["total"] + F.greatest(p["end"] - F.greatest(seen["end"], p["start"]), F.lit(0))).alias("total")),
     )
-    found = found.select(F.col("key").alias("_key"), merged["total"].cast("long").alias("n_hit"), "hit_items")
+    found = found.select(F.col("key").alias("_key"), merged["total"].cast("long").alias("n_hit"), "hit_items", F.array_sort(F.array_except("close_items", "hit_items")).alias("near_items"))
     keyed = packed(docs, row_key(docs, id_col, text_col).alias("_key"), F.size(split_words(F.col(text_col))).cast("long").alias("n_words"))
     joined = keyed.join(found, "_key", "left")
     none = F.array().cast("array<string>")
-    return unpacked(joined, n_words="n_words", n_hit=F.coalesce("n_hit", F.lit(0).cast("long")), hit_items=F.coalesce("hit_items", none))
+    return unpacked(joined, n_words="n_words", n_hit=F.coalesce("n_hit", F.lit(0).cast("long")), hit_items=F.coalesce("hit_items", none), near_items=F.coalesce("near_items", none))

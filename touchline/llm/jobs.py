@@ -36,7 +36,7 @@ def credentials(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document stand in a passage of the benchmark, and of which items."""
+    """How many words of each document stand in a passage of the benchmark, of which items, and how many more items are there in other words' order."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     found = decontaminate.contamination(docs, _table(spark, folder, "benchmark"))
     return found.select(
@@ -46,6 +46,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.size("hit_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_items").cast("long").alias("n_near_items"),
     )
 
 
