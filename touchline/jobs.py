@@ -518,7 +518,10 @@ def jdbc_roundtrip(spark: SparkSession, source_dir: str, url: str | None = None,
     url = url or f"jdbc:derby:memory:teams_{uuid.uuid4().hex[:8]};create=true"
     stg = _stg_teams(spark, source_dir)
     tables.write_jdbc(stg, url, "STG_TEAMS", batch_size)
-    back = tables.read_jdbc(spark, url, "STG_TEAMS")
+    seasons = [row.season_id for row in stg.select("season_id").distinct().collect()]
+    # Some databases store text as CLOB, which can't be compared before a cast.
+    column = 'CAST("season_id" AS VARCHAR(20))'
+    back = tables.read_jdbc(spark, url, "STG_TEAMS", [f"{column} IS NULL" if season is None else f"{column} = '{season}'" for season in seasons])
     return back.select(*[F.col(c).cast(t).alias(c) for c, t in stg.dtypes])
 
 

@@ -94,6 +94,8 @@ def ingest_run(
     payloads. Rejected payloads are appended to the quarantine with a reason.
     Returns (table_name, payloads_used, rows_appended); a failed write raises.
     """
+    # Counts, scope, the three feeds and the quarantine all start from the parsed bodies.
+    landed = aside(L.parse_envelope(landed).drop("body"), "parsed-responses")
     squads_in_scope = L.squad_scope(landed)
     feeds = {
         "raw_teams": ("teams", landed, L.flatten_teams),

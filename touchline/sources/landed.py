@@ -47,7 +47,10 @@ NUMERIC_IDS = "struct<id:double, matchId:double, homeTeam:struct<id:double>, awa
 
 def parse_envelope(landed: DataFrame) -> DataFrame:
     """Add ``envelope`` (the parsed top level) and ``reason`` (NULL when usable,
-    else 'http_status' or 'unparseable')."""
+    else 'http_status' or 'unparseable'). Responses that have both stay as they are,
+    so a run can parse every body once and store the result."""
+    if {"envelope", "reason"} <= set(landed.columns):
+        return landed
     env = F.from_json(F.col("body"), ENVELOPE_SCHEMA, PARSE_OPTIONS)
     # Within an array, a body with anything after its object gives more elements or none.
     parts = F.from_json(F.concat(F.lit("["), "body", F.lit(',"end"]')), "array<string>", STRICT_OPTIONS)

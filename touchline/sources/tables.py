@@ -132,8 +132,6 @@ def write_jdbc(df: DataFrame, url: str, table: str, batch_size: int = 1000, prop
     writer.mode("errorifexists").save()
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict | None = None) -> DataFrame:
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for key, value in (properties or {}).items():
-        reader = reader.option(key, value)
-    return reader.load()
+def read_jdbc(spark: SparkSession, url: str, table: str, predicates: list[str], properties: dict | None = None) -> DataFrame:
+    """Read a database table with one task and connection for each predicate; every row must meet exactly one."""
+    return spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})
