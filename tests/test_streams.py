@@ -69,6 +69,19 @@ def test_streamed_ingest_over_parts_appends_each_payload_once(spark, data_dir):
     assert rows(ingest.rejected(spark, root)) == rows(L.payload_quarantine(landed))
 
 
+def test_tables_stored_as_folders_are_streamed_whole(spark, data_dir):
+    """Spark stores a table as a folder of part files, whose own names don't tell the table."""
+    from touchline import jobs
+
+    folder = tempfile.mkdtemp(prefix="folder-tables-")
+    for name in ("raw_matches", "landed_responses"):
+        spark.read.parquet(f"{data_dir}/odd/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (jobs.ingest_resume,):
+        got, want = (job(spark, where) for where in (folder, f"{data_dir}/odd"))
+        stamps = ["loaded_at"] if job is jobs.ingest_resume else []
+        assert want.count() and rows(got.drop(*stamps)) == rows(want.drop(*stamps)), job.__name__
+
+
 def test_silences_do_not_depend_on_the_order_of_arrival(spark, data_dir):
     root = run_dir(spark, "silence-test")
     for folder in arrive_in_parts(data_dir, 3):

@@ -15,14 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas
 from touchline.sources import landed as L
-from touchline.sources.tables import align
+from touchline.sources.tables import align, stream_table
 
 
 def landed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.LANDED_RESPONSES).option("pathGlobFilter", "landed_responses*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    return stream_table(spark, source_dir, "landed_responses", schemas.LANDED_RESPONSES, max_files_per_trigger)
 
 
 def _write_batch(root: str):
