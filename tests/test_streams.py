@@ -76,7 +76,7 @@ def test_tables_stored_as_folders_are_streamed_whole(spark, data_dir):
     folder = tempfile.mkdtemp(prefix="folder-tables-")
     for name in ("raw_matches", "landed_responses"):
         spark.read.parquet(f"{data_dir}/odd/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
-    for job in (jobs.ingest_resume,):
+    for job in (jobs.ingest_resume, jobs.live_match_state, jobs.live_standings, jobs.silent_matches):
         got, want = (job(spark, where) for where in (folder, f"{data_dir}/odd"))
         stamps = ["loaded_at"] if job is jobs.ingest_resume else []
         assert want.count() and rows(got.drop(*stamps)) == rows(want.drop(*stamps)), job.__name__
