@@ -38,6 +38,10 @@ SHINGLE_WORDS, SIMILARITY = 5, 0.8
 #: Samples in a band and number of bands, round by round. Of two texts at the threshold, 99 % share a band in each.
 ROUNDS = ((3, 12), (6, 16), (9, 32))
 
+#: Shingles in less than this share of all texts weigh the same. Otherwise the many copies of a
+#: text would make what they share count for less than the few words in which each differs.
+COMMON = 0.1
+
 #: Document frequencies are counted in so many cells of shingles.
 FREQUENCY_BITS = 18
 _ID_BITS = 44
@@ -81,8 +85,8 @@ def inverse_frequencies(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """log(1 + texts / texts with the shingle) for each cell of shingles, over all texts.
 
     Rare shingles fill all cells alike. What a typical cell holds is therefore taken off
-    each, so that frequent shingles stand out in a corpus of any size, and what chance
-    adds to it, its square root, is the least frequency told apart.
+    each, so that frequent shingles stand out in a corpus of any size. The least frequency
+    told apart is ``COMMON``, or what chance adds to a cell, its square root, if that is more.
     """
     counted = docs.select(text_col).mapInArrow(_count_batches, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     counted = stored(counted, "shingle-frequencies").toArrow()
@@ -90,7 +94,8 @@ def inverse_frequencies(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     counts = np.zeros(1 << FREQUENCY_BITS, dtype=np.int64)
     counts[cells[cells >= 0]] = n[cells >= 0]
     usual = np.median(counts)
-    return np.log1p(max(int(n[cells < 0].sum()), 1) / np.maximum(counts - usual, max(np.sqrt(usual), 1))).astype(np.float32)
+    texts = max(int(n[cells < 0].sum()), 1)
+    return np.log1p(texts / np.maximum(counts - usual, max(np.sqrt(usual), COMMON * texts, 1))).astype(np.float32)
 
 
 def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
