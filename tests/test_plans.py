@@ -1,6 +1,23 @@
 """How large tables are read, joined and shuffled, told from the plans of small ones."""
 
+import pytest
+
+from touchline.plans import incremental
 from touchline.session import apply_required_conf
+from touchline.sources.tables import read_table
+
+
+@pytest.fixture()
+def large(spark):
+    """Tables count as too large to be sent to all tasks unless a plan asks for it."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_tasks_read_small_parts_of_many_files(spark, tmp_path):
@@ -9,3 +26,10 @@ def test_tasks_read_small_parts_of_many_files(spark, tmp_path):
     apply_required_conf(spark)
     files = len(list((tmp_path / "many").glob("*.parquet")))
     assert spark.read.parquet(path).rdd.getNumPartitions() >= files / 4
+
+
+def test_touched_seasons_are_refreshed_without_a_shuffle_by_season(spark, data_dir, large, monkeypatch):
+    written = []
+    monkeypatch.setattr(incremental, "write_standings", lambda df, path, seasons: written.append(df))
+    incremental.refresh_touched_seasons(read_table(spark, f"{data_dir}/odd", "raw_matches"), "unused", "2026-01-01 00:00:00")
+    assert "SortMergeJoin" not in plan(written[0]) and "BroadcastHashJoin" in plan(written[0])
