@@ -2,7 +2,7 @@
 
 import pytest
 
-from touchline.plans import incremental
+from touchline.plans import incremental, preview
 from touchline.session import apply_required_conf
 from touchline.sources.tables import read_table
 
@@ -33,3 +33,12 @@ def test_touched_seasons_are_refreshed_without_a_shuffle_by_season(spark, data_d
     monkeypatch.setattr(incremental, "write_standings", lambda df, path, seasons: written.append(df))
     incremental.refresh_touched_seasons(read_table(spark, f"{data_dir}/odd", "raw_matches"), "unused", "2026-01-01 00:00:00")
     assert "SortMergeJoin" not in plan(written[0]) and "BroadcastHashJoin" in plan(written[0])
+
+
+def test_preview_joins_current_rows_only(spark, data_dir, large):
+    landed, raw = (read_table(spark, f"{data_dir}/odd", name) for name in ("landed_responses", "raw_matches"))
+    lines = plan(preview.load_preview(landed, raw)).splitlines()
+    semi = [i for i, line in enumerate(lines) if "LeftSemi" in line]
+    # A join's left side follows it in the plan.
+    below = [next(line for line in lines[i + 1 :] if "WindowGroupLimit" in line or "FileScan" in line) for i in semi]
+    assert semi and all("WindowGroupLimit" in line for line in below)

@@ -59,12 +59,13 @@ def payload_paths(landed: DataFrame) -> DataFrame:
 def load_preview(landed: DataFrame, raw_matches: DataFrame, loaded_at: str | datetime = DEFAULT_LOADED_AT) -> DataFrame:
     """Current matches that loading the landed responses would add or change.
 
-    Only matches that a response mentions can change, so only their history is read again.
+    Only matches that a response mentions can change. Their history is cut down to its current
+    rows before it is joined, since one match may hold a large share of all rows.
     """
     keys = staging.MATCH_KEYS
     incoming = L.flatten_matches(landed, loaded_at).select(*raw_matches.columns)
     named = incoming.select(*[F.col(key).alias(f"_{key}") for key in keys]).distinct()
-    held = raw_matches.join(named, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], "left_semi")
+    held = staging.current_matches(raw_matches).join(named, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], "left_semi")
     before, after = staging.stg_matches(held), staging.stg_matches(held.unionByName(incoming))
     compared = sorted(set(after.columns) - {*_STAMPS, *keys})
     old = before.select(*[F.col(key).alias(f"_{key}") for key in keys], F.struct(*compared).alias("old"))
