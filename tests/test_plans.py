@@ -1,8 +1,10 @@
 """How large tables are read, joined and shuffled, told from the plans of small ones."""
 
+from collections import Counter
+
 import pytest
 
-from touchline.plans import incremental, preview
+from touchline.plans import history, incremental, preview
 from touchline.session import apply_required_conf
 from touchline.sources.tables import read_table
 
@@ -42,3 +44,11 @@ def test_preview_joins_current_rows_only(spark, data_dir, large):
     # A join's left side follows it in the plan.
     below = [next(line for line in lines[i + 1 :] if "WindowGroupLimit" in line or "FileScan" in line) for i in semi]
     assert semi and all("WindowGroupLimit" in line for line in below)
+
+
+def test_distinct_rows_compares_only_rows_with_equal_hashes(spark):
+    told = [("1", 2025, 1.0), ("1", 2025, 1.0), ("1", 2025, None), ("1", 2025, None), (None, 2025, 0.0), (None, 2025, -0.0), ("2", 2025, 1.0), ("2", 2024, 1.0)]
+    df = spark.createDataFrame(told, "match_id string, season_id long, attendance double")
+    found = history.distinct_rows(df)
+    assert Counter(tuple(r) for r in found.collect()) == Counter(tuple(r) for r in df.distinct().collect())
+    assert "LeftAnti, BuildRight" in plan(found)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.dedup import first_row_per_key
 from touchline.operators.sequence import with_previous
+from touchline.plans.pipeline import aside
 from touchline.plans.staging import MATCH_KEYS, TEAM_KEYS, current_matches
 
 TEAM_ATTRIBUTES = ["team_name", "short_name", "abbreviation", "stadium_name", "city", "capacity", "country"]
@@ -91,5 +92,14 @@ def team_history(raw_teams: DataFrame) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """One row per distinct row, all columns compared, NULLs equal."""
-    return df.distinct()
+    """One row per distinct row, all columns compared, NULLs equal.
+
+    Only rows whose hash occurs more than once are compared; the others are distinct and stay where they are.
+    """
+    row_hash = F.xxhash64(*df.columns)
+    repeated = df.select(row_hash.alias("_hash")).groupBy("_hash").count().where("count > 1").select("_hash")
+    # Stored first, so that Spark knows whether they are few enough to send to all tasks.
+    repeated = aside(repeated, "repeated-rows")
+    hashed = df.withColumn("_hash", row_hash)
+    alone, alike = (hashed.join(repeated, "_hash", how).drop("_hash") for how in ("left_anti", "left_semi"))
+    return alone.union(alike.distinct())
