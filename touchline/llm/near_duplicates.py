@@ -244,9 +244,10 @@ def with_duplicate_class(docs: DataFrame, similarity: float = SIMILARITY, id_col
 
 def without_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row of each class of near duplicates: the one with the smallest id."""
-    narrow = docs.select(id_col, text_col)
-    classes = with_duplicate_class(narrow, similarity, id_col, text_col)
-    kept = stored(classes.where("first_of_class").select(row_key(classes, id_col, text_col).alias("_key")).distinct(), "kept-texts")
+    # The key is made before the classes are, so that no text has to travel to its class.
+    narrow = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), row_key(docs, id_col, text_col).alias("own_key"))
+    classes = with_duplicate_class(narrow, similarity, "id", "text")
+    kept = stored(classes.where("first_of_class").select(F.col("own_key").alias("_key")).distinct(), "kept-texts")
     keyed = packed(docs, row_key(docs, id_col, text_col).alias("_key")).join(kept, "_key", "left_semi")
     # A row that repeats id and text is a copy too.
     repeat = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64("row")))
