@@ -1,4 +1,4 @@
-"""Goal ratings against a direct Newton fit of the whole season. The matches of the last test are made up."""
+"""Goal ratings against a direct Newton fit of the whole season. Matches built here are made up."""
 
 from collections import defaultdict
 
@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from touchline import jobs
-from touchline.plans.goal_model import goal_ratings
+from touchline.plans import goal_model
+from touchline.plans.goal_model import earlier_ratings, goal_ratings
 
 
 def _fit(games):
@@ -60,3 +61,23 @@ def test_leagues_of_unlike_level_and_seasons_without_goals(spark):
     table = spark.createDataFrame(rows, "season_id string, home_team_id string, away_team_id string, home_score_final int, away_score_final int")
     _check(goal_ratings(table), games)
     assert goal_ratings(table.limit(0)).count() == 0
+
+
+def test_leagues_too_large_for_a_task_get_the_same_ratings_in_more_passes(spark, monkeypatch):
+    games = [(season, week, *pair, (week * 7 + k) % 4, (week + 3 * k) % 3) for season in ("1", "2/b") for week in (1, 2, 4) for k, pair in enumerate(("ab", "cd", "ca") if season == "1" else ("xy", "yx"))]
+    table = spark.createDataFrame(games, "season_id string, matchweek int, home_team_id string, away_team_id string, home_score_final int, away_score_final int")
+
+    def rated(group, largest):
+        monkeypatch.setattr(goal_model, "LARGEST_LEAGUE", largest)
+        spark.sparkContext.setJobGroup(group, group)
+        try:
+            found = {(r.season_id, r.week, r.team_id): (r.attack, r.defence, r.base, r.home_factor, r.matches) for r in earlier_ratings(table).collect()}
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return found, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    (by_league, few), (by_joins, many) = rated("leagues that fit", 500), rated("leagues that don't", 2)
+    assert by_league.keys() == by_joins.keys() and {week for _, week, _ in by_league} == {2, 4}
+    for key, values in by_league.items():
+        assert values == pytest.approx(by_joins[key], rel=1e-3), key
+    assert few < many / 2
