@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from touchline.plans.goal_model import goal_ratings, scored
+from touchline.plans.goal_model import earlier_ratings, goal_ratings, scored
 from touchline.plans.ratings import team_components
 from touchline.plans.standings import match_outcomes
 from touchline.session import shared_dir
@@ -116,12 +116,12 @@ def forecast_backtest(outcomes: DataFrame) -> DataFrame:
     sides = ["home_team_id", "away_team_id", "home_score_final", "away_score_final"]
     result = F.when(F.col("home_score_final") > F.col("away_score_final"), "home").when(F.col("home_score_final") < F.col("away_score_final"), "away").otherwise("draw")
     games = scored(outcomes).where("matchweek IS NOT NULL").select("season_id", "matchweek", *sides, result.alias("result")).checkpoint()
-    weeks = games.select("season_id", F.col("matchweek").alias("week")).distinct()
     until = F.concat_ws("/", "week", "season_id")
-    earlier = games.join(weeks, "season_id").where("matchweek < week").select(until.alias("season_id"), *sides, "result")
-    counts = earlier.groupBy("season_id").agg(F.count("*").alias("n"), *[F.count_if(F.col("result") == r).alias(f"n_{r}") for r in ("home", "draw", "away")])
+    by_week = games.groupBy("season_id", "matchweek").agg(F.count("*").alias("n"), *[F.count_if(F.col("result") == r).alias(f"n_{r}") for r in ("home", "draw", "away")])
+    earlier = by_week.join(by_week.select("season_id", F.col("matchweek").alias("week")), "season_id").where("matchweek < week")
+    counts = earlier.groupBy(until.alias("season_id")).agg(*[F.sum(c).alias(c) for c in ("n", "n_home", "n_draw", "n_away")])
     asked = games.withColumn("week", F.col("matchweek")).withColumn("until", until).select(F.col("until").alias("season_id"), F.col("season_id").alias("season"), "matchweek", *sides[:2], "result")
-    forecast = with_mean_goals(asked, goal_ratings(earlier)).withColumn("p", result_chances("home_mean", "away_mean")).join(counts, "season_id")
+    forecast = with_mean_goals(asked, earlier_ratings(games).withColumn("season_id", until).drop("week")).withColumn("p", result_chances("home_mean", "away_mean")).join(counts, "season_id")
 
     def happened(prefix: str):
         return F.when(F.col("result") == "home", F.col(f"{prefix}home")).when(F.col("result") == "draw", F.col(f"{prefix}draw")).otherwise(F.col(f"{prefix}away"))
