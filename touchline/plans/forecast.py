@@ -77,8 +77,9 @@ def season_forecast(stg: DataFrame) -> DataFrame:
     shared_dir(stg.sparkSession)
     known = stg.where("home_team_id IS NOT NULL AND away_team_id IS NOT NULL").checkpoint()
     outcomes = match_outcomes(known)
-    ratings = goal_ratings(outcomes)
-    members = team_components(known).withColumnRenamed("component", "league").join(ratings.select("season_id").distinct(), "season_id").checkpoint()
+    leagues = team_components(known).checkpoint()
+    ratings = goal_ratings(outcomes, leagues)
+    members = leagues.withColumnRenamed("component", "league").join(ratings.select("season_id").distinct(), "season_id").checkpoint()
 
     def row(side: str, other: str):
         goals, against = (F.coalesce(F.col(f"{s}_score_final"), F.lit(0)) for s in (side, other))
@@ -100,7 +101,10 @@ def season_forecast(stg: DataFrame) -> DataFrame:
     key, blocks = ["season_id", "league", "block"], F.explode(F.sequence(F.lit(1), F.lit(BLOCKS))).alias("block")
     fixtures = left.join(members.withColumnRenamed("team_id", "home_team_id"), ["season_id", "home_team_id"]).select("*", blocks)
     fixtures = fixtures.toDF(*fixtures.columns)  # columns of its own, as both sides come from the same tables
-    runs = teams.select("*", blocks).groupBy(*key).cogroup(fixtures.groupBy(*key)).applyInPandas(_play_on, "season_id string, team_id string, p_first double, p_last double")
+    # Few rows take long here, so the number of tasks doesn't follow from their size.
+    n_tasks = max(stg.sparkSession.sparkContext.defaultParallelism, BLOCKS * teams.count() // 10_000)
+    of_league, to_play = (rows.repartition(n_tasks, *key).groupBy(*key) for rows in (teams.select("*", blocks), fixtures))
+    runs = of_league.cogroup(to_play).applyInPandas(_play_on, "season_id string, team_id string, p_first double, p_last double")
     places = runs.groupBy("season_id", "team_id").agg(F.avg("p_first").alias("p_first"), F.avg("p_last").alias("p_last"))
     sizes = members.groupBy("season_id", "league").agg(F.count("*").alias("league_teams"))
     joined = teams.join(sizes, ["season_id", "league"]).join(due, ["season_id", "team_id"], "left").fillna(0, ["to_play", "due"]).join(places, ["season_id", "team_id"])
