@@ -1,11 +1,12 @@
 """How large tables are read, joined and shuffled, told from the plans of small ones."""
 
+import re
 from collections import Counter
 
 import pytest
 
-from touchline.plans import history, incremental, preview
-from touchline.session import apply_required_conf
+from touchline.plans import history, incremental, preview, staging
+from touchline.session import INITIAL_PARTITIONS_CONF, apply_required_conf
 from touchline.sources.tables import read_table
 
 
@@ -30,6 +31,22 @@ def test_tasks_read_small_parts_of_many_files(spark, tmp_path):
     assert spark.read.parquet(path).rdd.getNumPartitions() >= files / 4
 
 
+@pytest.mark.parametrize("chosen, at_least", [("2", 48), ("300", 300)])
+def test_shuffles_start_with_many_partitions_however_few_are_set(spark, data_dir, chosen, at_least):
+    names = ("spark.sql.shuffle.partitions", INITIAL_PARTITIONS_CONF)
+    before = {name: spark.conf.get(name, None) for name in names}
+    spark.conf.unset(INITIAL_PARTITIONS_CONF)
+    spark.conf.set("spark.sql.shuffle.partitions", chosen)
+    try:
+        apply_required_conf(spark)
+        shuffled = plan(staging.current_matches(read_table(spark, f"{data_dir}/odd", "raw_matches")))
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value else spark.conf.unset(name)
+    counts = [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", shuffled)]
+    assert counts and min(counts) >= at_least
+
+
 def test_touched_seasons_are_refreshed_without_a_shuffle_by_season(spark, data_dir, large, monkeypatch):
     written = []
     monkeypatch.setattr(incremental, "write_standings", lambda df, path, seasons: written.append(df))
