@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from touchline import jobs
 from touchline.plans import history, incremental, preview, staging
 from touchline.session import INITIAL_PARTITIONS_CONF, apply_required_conf
 from touchline.sources.tables import read_table
@@ -47,6 +48,32 @@ def test_shuffles_start_with_many_partitions_however_few_are_set(spark, data_dir
     assert counts and min(counts) >= at_least
 
 
+@pytest.mark.parametrize("job", [
+    "csv_export",
+])
+def test_jobs_find_current_matches_in_small_tasks(spark, data_dir, monkeypatch, job):
+    read_bytes, partitions = "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
+    before = {name: spark.conf.get(name, None) for name in (read_bytes, partitions, INITIAL_PARTITIONS_CONF)}
+    spark.conf.unset(INITIAL_PARTITIONS_CONF)
+    spark.conf.set(read_bytes, "128m")
+    spark.conf.set(partitions, "2")
+    current, seen = staging.current_matches, []
+
+    def observed(raw):
+        found = current(raw)
+        counts = [int(n) for n in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan(found))]
+        seen.append((spark.conf.get(read_bytes), min(counts)))
+        return found
+
+    monkeypatch.setattr(staging, "current_matches", observed)
+    try:
+        getattr(jobs, job)(spark, f"{data_dir}/sf0.001")
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value else spark.conf.unset(name)
+    assert seen and all(size == "16m" and count >= 48 for size, count in seen)
+
+
 def test_touched_seasons_are_refreshed_without_a_shuffle_by_season(spark, data_dir, large, monkeypatch):
     written = []
     monkeypatch.setattr(incremental, "write_standings", lambda df, path, seasons: written.append(df))
