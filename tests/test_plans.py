@@ -59,6 +59,7 @@ def test_shuffles_start_with_many_partitions_however_few_are_set(spark, data_dir
     "preview_rows",
     "publish_table",
     "rating_trend",
+    "result_predictor",
 ])
 def test_jobs_find_current_matches_in_small_tasks(spark, data_dir, monkeypatch, job):
     read_bytes, partitions = "spark.sql.files.maxPartitionBytes", "spark.sql.shuffle.partitions"
